@@ -154,3 +154,22 @@ REGIONS = Entity(
 
 ALL_ENTITIES = (EMPLOYEES, JOB_HISTORY, DEPARTMENTS, LOCATIONS, JOBS, COUNTRIES, REGIONS)
 BY_NAME = {e.name: e for e in ALL_ENTITIES}
+
+# Order extract files of the bulk-load example: prices and keys are declared
+# without scale, so they load as whole numbers.
+ORDERS = Entity(
+    name="orders",
+    feed="orders",
+    fields=(
+        Field("o_orderkey", "dec", precision=38, scale=0),
+        Field("o_custkey", "dec", precision=38, scale=0),
+        Field("o_orderstatus"),
+        Field("o_totalprice", "dec", precision=38, scale=0),
+        Field("o_orderdate", "date"),
+        Field("o_orderpriority"),
+    ),
+    keys=("o_orderkey",),
+    tracked=("o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"),
+    hashed=("o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"),
+    surrogate="order_key",
+)

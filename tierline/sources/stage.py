@@ -169,11 +169,14 @@ class StagingArea:
         return self.spark.read.parquet(self._dir(part))
 
     def rows(self) -> DataFrame:
-        """The staging table: typed lines with audit and lineage columns, and load_id."""
+        """The staging table: typed lines with audit and lineage columns, landed_at and load_id.
+
+        ``landed_at`` is the staged file's modification time.
+        """
         types = ", ".join(f"`{f.name}` {f.spark_type}" for f in self.entity.fields)
         return self._read("rows", types + ", md5_hash string, edw_updated_by string, "
                           "edw_create_timestamp timestamp_ntz, edw_update_timestamp timestamp_ntz, "
-                          "src_file string, src_row bigint, load_id int")
+                          "src_file string, src_row bigint, landed_at timestamp, load_id int")
 
     def rejects(self) -> DataFrame:
         return self._read("rejects", "src_file string, src_row bigint, column_name string, rule string, "
@@ -208,7 +211,8 @@ class StagingArea:
         if not names:
             return LoadResult(load_id, [], None, "NOTHING_TO_LOAD")
         raw = read_csv_lines(self.spark, stage_root, names, self.entity.field_names)
-        typed = type_lines(raw, self.entity, load_ts).persist()
+        typed = type_lines(raw, self.entity, load_ts, keep=("file_mtime",)).withColumnRenamed(
+            "file_mtime", "landed_at").persist()
         try:
             report = file_report(typed, todo)
             status = "LOADED"
