@@ -48,3 +48,9 @@ def employee_details(employees: DataFrame, departments: DataFrame, jobs: DataFra
 
 def open_versions(history: DataFrame) -> DataFrame:
     return history.filter(F.col("active_flag") == "Y")
+
+
+def publish_view(report: DataFrame, name: str = "emp_details_v") -> DataFrame:
+    """Publish the report under its 16-column list as a session view, evaluated on every read."""
+    report.select(*REPORT_COLUMNS).createOrReplaceTempView(name)
+    return report.sparkSession.table(name)

@@ -128,6 +128,7 @@ class LoadResult:
     files: list[str]
     report: DataFrame | None
     status: str = "LOADED"
+    skipped: DataFrame | None = None
 
 
 class StagingArea:
@@ -186,6 +187,10 @@ class StagingArea:
         return self._read("ledger", "file string, size bigint, mtime timestamp, loaded_at timestamp_ntz, "
                           "load_id int")
 
+    def skipped_files(self) -> DataFrame:
+        """Files a 'skip_file' load set aside whole because a line failed typing."""
+        return self._read("skipped", "src_file string, load_id int")
+
     def next_load_id(self) -> int:
         return max(self._load_ids("ledger"), default=0) + 1
 
@@ -224,6 +229,7 @@ class StagingArea:
             elif on_error == "skip_file":
                 bad = typed.filter(F.col("_failure").isNotNull()).select("src_file").distinct()
                 good = typed.join(bad, "src_file", "left_anti")
+                bad.write.mode("overwrite").parquet(f"{self._dir('skipped')}/load_id={load_id}")
             elif on_error == "continue":
                 good = typed
             else:
@@ -236,7 +242,9 @@ class StagingArea:
                 (load_ts if not isinstance(load_ts, str) else F.to_timestamp_ntz(F.lit(load_ts)))
                 .alias("loaded_at"),
             ).write.mode("overwrite").parquet(f"{self._dir('ledger')}/{part}")
-            return LoadResult(load_id, names, report, status)
+            skipped = self.skipped_files().filter(F.col("load_id") == load_id) \
+                if on_error == "skip_file" else None
+            return LoadResult(load_id, names, report, status, skipped)
         finally:
             typed.unpersist()
 
