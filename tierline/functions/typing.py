@@ -89,3 +89,25 @@ def first_failure(fields: list[Field]) -> Column:
         rule = failure_rule(f)
         out = F.when(rule.isNotNull(), F.struct(F.lit(f.name).alias("column"), rule.alias("rule"))).otherwise(out)
     return out
+
+
+def value_when_valid(field: Field, rule: Column, c: Column | None = None) -> Column:
+    """Typed value given the column holding the field's failure rule (NULL when it fails)."""
+    c = F.col(field.name) if c is None else c
+    if field.kind == "int":
+        value = c.try_cast("bigint")
+    elif field.kind == "dec":
+        value = c.try_cast(field.spark_type)
+    elif field.kind == "date":
+        value = F.substring(c, 1, 10).try_cast("date")
+    else:
+        return c
+    return F.when(rule.isNull(), value)
+
+
+def first_failure_of(fields: list[Field], rules: list[Column]) -> Column:
+    """Struct(column, rule) of the first field whose rule column is set, or NULL."""
+    out = F.lit(None).cast("struct<column:string,rule:string>")
+    for f, rule in reversed(list(zip(fields, rules))):
+        out = F.when(rule.isNotNull(), F.struct(F.lit(f.name).alias("column"), rule.alias("rule"))).otherwise(out)
+    return out

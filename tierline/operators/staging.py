@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tierline.entities import Entity
 from tierline.functions.hashing import raw_hash
 from tierline.functions.text import extract_date_of
-from tierline.functions.typing import failure_rule, first_failure, typed_value
+from tierline.functions.typing import failure_rule, first_failure_of, value_when_valid
 
 ACTOR = "EDW"
 AUDIT_COLUMNS = ["md5_hash", "edw_updated_by", "edw_create_timestamp", "edw_update_timestamp"]
@@ -49,16 +49,24 @@ def type_lines(raw: DataFrame, entity: Entity, load_ts: Column | str | dt.dateti
     src_row, any ``keep`` columns, then ``_failure``.
     """
     ts = load_ts if isinstance(load_ts, Column) else ntz_literal(load_ts)
-    return raw.select(
-        *[typed_value(f).alias(f.name) for f in entity.fields],
+    fields = list(entity.fields)
+    # Each field's rule is evaluated once; values and the first failure reuse it.
+    ruled = raw.select(
+        *entity.field_names, "src_file", "src_row", *keep,
         staging_hash(entity).alias("md5_hash"),
+        *[failure_rule(f).alias(f"_rule_{f.name}") for f in fields],
+    )
+    rules = [F.col(f"_rule_{f.name}") for f in fields]
+    return ruled.select(
+        *[value_when_valid(f, r).alias(f.name) for f, r in zip(fields, rules)],
+        "md5_hash",
         F.lit(ACTOR).alias("edw_updated_by"),
         ts.alias("edw_create_timestamp"),
         ts.alias("edw_update_timestamp"),
         "src_file",
         "src_row",
         *keep,
-        first_failure(list(entity.fields)).alias("_failure"),
+        first_failure_of(fields, rules).alias("_failure"),
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tierline.entities import Entity
 from tierline.functions.timeutil import instant_of_utc
 from tierline.operators.joins import broadcast_if_small
-from tierline.operators.staging import rejected_rows, staged_rows, type_lines
+from tierline.operators.staging import type_lines
 from tierline.session import FileSystem
 
 CSV_OPTIONS = {
@@ -87,18 +87,14 @@ def select_files(listing: DataFrame, prefix: str | None = None, pattern: str | N
     return out
 
 
-def read_csv_lines(spark: SparkSession, root: str, names: list[str], fields: list[str],
-                   options: dict | None = None) -> DataFrame:
-    """Raw text lines of the named CSV files with src_file, src_row, size and mtime."""
+def scan_csv(spark: SparkSession, root: str, names: list[str], fields: list[str],
+             options: dict | None = None) -> DataFrame:
+    """The raw scan of the named CSV files, each line tagged with its split and a scan id."""
     root_uri = qualified(spark, root)
     schema = ", ".join(f"`{f}` string" for f in fields)
     opts = dict(CSV_OPTIONS, **(options or {}))
-    paths = [f"{root_uri}/{n}" for n in names]
-    if not paths:
-        return spark.createDataFrame([], schema + ", src_file string, src_row bigint, "
-                                     "file_size bigint, file_mtime timestamp")
-    scan = (
-        spark.read.schema(schema).options(**opts).csv(paths)
+    return (
+        spark.read.schema(schema).options(**opts).csv([f"{root_uri}/{n}" for n in names])
         .select(
             *fields,
             F.col("_metadata.file_path").alias("_path"),
@@ -108,6 +104,10 @@ def read_csv_lines(spark: SparkSession, root: str, names: list[str], fields: lis
             F.monotonically_increasing_id().alias("_rid"),
         )
     )
+
+
+def number_lines(scan: DataFrame, root_uri: str, fields: list[str]) -> DataFrame:
+    """Lines of a ``scan_csv`` scan with src_file (relative) and 1-based src_row."""
     splits = scan.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
@@ -122,6 +122,16 @@ def read_csv_lines(spark: SparkSession, root: str, names: list[str], fields: lis
     )
 
 
+def read_csv_lines(spark: SparkSession, root: str, names: list[str], fields: list[str],
+                   options: dict | None = None) -> DataFrame:
+    """Raw text lines of the named CSV files with src_file, src_row, size and mtime."""
+    if not names:
+        schema = ", ".join(f"`{f}` string" for f in fields)
+        return spark.createDataFrame([], schema + ", src_file string, src_row bigint, "
+                                     "file_size bigint, file_mtime timestamp")
+    return number_lines(scan_csv(spark, root, names, fields, options), qualified(spark, root), fields)
+
+
 @dataclass
 class LoadResult:
     load_id: int
@@ -134,11 +144,13 @@ class LoadResult:
 class StagingArea:
     """A staging table, its set-aside lines and its load ledger, kept together.
 
-    Layout under ``root``: ``g<generation>/rows``, ``g<generation>/rejects`` and
-    ``g<generation>/ledger``, each partitioned by ``load_id``.  Data of a load is
-    written under its load number first and the ledger last, so a retried load
-    overwrites its own partition.  Truncating starts a new generation: table and
-    ledger empty together, by creating one marker folder, and nothing is deleted.
+    Layout under ``root``: ``g<generation>/lines`` partitioned by ``load_id`` and
+    ``line_status`` ('typed', 'rejected', or 'skipped_file' for typed lines of a
+    file a skip-file load set aside), and ``g<generation>/ledger`` partitioned
+    by ``load_id``.  A load writes all its lines in one pass under its load
+    number and the ledger last, so a retried load overwrites its own partition.
+    Truncating starts a new generation: table and ledger empty together, by
+    creating one marker folder, and nothing is deleted.
     """
 
     GENERATIONS = "_generations"
@@ -169,19 +181,30 @@ class StagingArea:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self._dir(part))
 
+    def _typed_schema(self) -> str:
+        types = ", ".join(f"`{f.name}` {f.spark_type}" for f in self.entity.fields)
+        return types + (", md5_hash string, edw_updated_by string, edw_create_timestamp timestamp_ntz, "
+                        "edw_update_timestamp timestamp_ntz, src_file string, src_row bigint, "
+                        "landed_at timestamp")
+
+    def lines(self) -> DataFrame:
+        """Every loaded line: typed columns, fail_column, fail_rule, load_id and line_status."""
+        return self._read("lines", self._typed_schema() + ", fail_column string, fail_rule string, "
+                          "load_id int, line_status string")
+
     def rows(self) -> DataFrame:
         """The staging table: typed lines with audit and lineage columns, landed_at and load_id.
 
         ``landed_at`` is the staged file's modification time.
         """
-        types = ", ".join(f"`{f.name}` {f.spark_type}" for f in self.entity.fields)
-        return self._read("rows", types + ", md5_hash string, edw_updated_by string, "
-                          "edw_create_timestamp timestamp_ntz, edw_update_timestamp timestamp_ntz, "
-                          "src_file string, src_row bigint, landed_at timestamp, load_id int")
+        return self.lines().filter(F.col("line_status") == "typed").drop(
+            "fail_column", "fail_rule", "line_status")
 
     def rejects(self) -> DataFrame:
-        return self._read("rejects", "src_file string, src_row bigint, column_name string, rule string, "
-                          "load_id int")
+        """Lines set aside: file, line, first failing column and rule."""
+        return self.lines().filter(F.col("line_status") == "rejected").select(
+            "src_file", "src_row", F.col("fail_column").alias("column_name"),
+            F.col("fail_rule").alias("rule"), "load_id")
 
     def ledger(self) -> DataFrame:
         return self._read("ledger", "file string, size bigint, mtime timestamp, loaded_at timestamp_ntz, "
@@ -189,7 +212,7 @@ class StagingArea:
 
     def skipped_files(self) -> DataFrame:
         """Files a 'skip_file' load set aside whole because a line failed typing."""
-        return self._read("skipped", "src_file string, load_id int")
+        return self.lines().filter(F.col("line_status") != "typed").select("src_file", "load_id").distinct()
 
     def next_load_id(self) -> int:
         return max(self._load_ids("ledger"), default=0) + 1
@@ -210,6 +233,8 @@ class StagingArea:
         on_error: 'continue' sets failing lines aside; 'skip_file' sets whole files
         with any failing line aside; 'abort' appends nothing when any line fails.
         """
+        if on_error not in ("continue", "skip_file", "abort"):
+            raise ValueError("on_error must be 'continue', 'skip_file' or 'abort'")
         todo = self.pending(candidates, force).select("name", "size", "last_modified")
         names = [r.name for r in todo.collect()]
         load_id = self.next_load_id()
@@ -217,36 +242,33 @@ class StagingArea:
             return LoadResult(load_id, [], None, "NOTHING_TO_LOAD")
         raw = read_csv_lines(self.spark, stage_root, names, self.entity.field_names)
         typed = type_lines(raw, self.entity, load_ts, keep=("file_mtime",)).withColumnRenamed(
-            "file_mtime", "landed_at").persist()
-        try:
-            report = file_report(typed, todo)
-            status = "LOADED"
-            if on_error == "abort":
-                first = first_error(typed)
-                if first.count() > 0:
-                    return LoadResult(load_id, names, first, "LOAD_FAILED")
-                good = typed
-            elif on_error == "skip_file":
-                bad = typed.filter(F.col("_failure").isNotNull()).select("src_file").distinct()
-                good = typed.join(bad, "src_file", "left_anti")
-                bad.write.mode("overwrite").parquet(f"{self._dir('skipped')}/load_id={load_id}")
-            elif on_error == "continue":
-                good = typed
-            else:
-                raise ValueError("on_error must be 'continue', 'skip_file' or 'abort'")
-            part = f"load_id={load_id}"
-            staged_rows(good).write.mode("overwrite").parquet(f"{self._dir('rows')}/{part}")
-            rejected_rows(typed).write.mode("overwrite").parquet(f"{self._dir('rejects')}/{part}")
-            todo.select(
-                F.col("name").alias("file"), "size", F.col("last_modified").alias("mtime"),
-                (load_ts if not isinstance(load_ts, str) else F.to_timestamp_ntz(F.lit(load_ts)))
-                .alias("loaded_at"),
-            ).write.mode("overwrite").parquet(f"{self._dir('ledger')}/{part}")
-            skipped = self.skipped_files().filter(F.col("load_id") == load_id) \
-                if on_error == "skip_file" else None
-            return LoadResult(load_id, names, report, status, skipped)
-        finally:
-            typed.unpersist()
+            "file_mtime", "landed_at")
+        failing = F.col("_failure").isNotNull()
+        status = F.when(failing, F.lit("rejected"))
+        if on_error == "abort":
+            first = first_error(typed)
+            if first.count() > 0:
+                return LoadResult(load_id, names, first, "LOAD_FAILED")
+        elif on_error == "skip_file":
+            bad = [r.src_file for r in typed.filter(failing).select("src_file").distinct().collect()]
+            status = status.when(F.col("src_file").isin(bad), F.lit("skipped_file"))
+        part = f"{self._dir('lines')}/load_id={load_id}"
+        typed.select(
+            *[c for c in typed.columns if c != "_failure"],
+            F.col("_failure.column").alias("fail_column"),
+            F.col("_failure.rule").alias("fail_rule"),
+            status.otherwise(F.lit("typed")).alias("line_status"),
+        ).write.partitionBy("line_status").mode("overwrite").parquet(part)
+        todo.select(
+            F.col("name").alias("file"), "size", F.col("last_modified").alias("mtime"),
+            (load_ts if not isinstance(load_ts, str) else F.to_timestamp_ntz(F.lit(load_ts)))
+            .alias("loaded_at"),
+        ).write.mode("overwrite").parquet(f"{self._dir('ledger')}/load_id={load_id}")
+        written = self.spark.read.parquet(part).withColumn(
+            "_failure", F.when(F.col("fail_column").isNotNull(),
+                               F.struct(F.col("fail_column").alias("column"), F.col("fail_rule").alias("rule"))))
+        skipped = self.skipped_files().filter(F.col("load_id") == load_id) if on_error == "skip_file" else None
+        return LoadResult(load_id, names, file_report(written, todo), "LOADED", skipped)
 
 
 def file_report(typed: DataFrame, files: DataFrame) -> DataFrame:
