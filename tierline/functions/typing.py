@@ -106,8 +106,11 @@ def value_when_valid(field: Field, rule: Column, c: Column | None = None) -> Col
 
 
 def first_failure_of(fields: list[Field], rules: list[Column]) -> Column:
-    """Struct(column, rule) of the first field whose rule column is set, or NULL."""
-    out = F.lit(None).cast("struct<column:string,rule:string>")
-    for f, rule in reversed(list(zip(fields, rules))):
-        out = F.when(rule.isNotNull(), F.struct(F.lit(f.name).alias("column"), rule.alias("rule"))).otherwise(out)
-    return out
+    """Struct(column, rule) of the first field whose rule column is set, or NULL.
+
+    Built from flat ``coalesce`` calls rather than nested conditions, which
+    keeps the generated code small when a filter inlines it.
+    """
+    rule = F.coalesce(*rules)
+    column = F.coalesce(*[F.when(r.isNotNull(), F.lit(f.name)) for f, r in zip(fields, rules)])
+    return F.when(rule.isNotNull(), F.struct(column.alias("column"), rule.alias("rule")))

@@ -35,9 +35,27 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tierline/{purpose}/{uuid.uuid4().hex}"
 
 
+# Inputs above this size read in fewer splits than task slots are spread first.
+SPREAD_MIN_BYTES = 1 << 20
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, spread over the task slots.
+
+    A table stored as a few large, unsplittable units (one file with one row
+    group, say) would otherwise run every per-row expression in a handful of
+    tasks.  Such inputs are repartitioned round-robin to the default
+    parallelism; inputs that already have enough splits are left as read.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        fs = FileSystem(spark, path)
+        size = fs._fs.getContentSummary(fs._p(path)).getLength()
+        if size >= SPREAD_MIN_BYTES:
+            df = df.repartition(slots)
+    return df
 
 
 def session_zone(spark: SparkSession) -> str:
