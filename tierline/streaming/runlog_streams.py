@@ -57,7 +57,13 @@ def failure_alert_stream(spark: SparkSession, source: str, alerts_root: str, che
         spark_ = batch.sparkSession
         earlier = _earlier_batches(spark_, alerts_root, batch_id)
         if earlier is not None:
-            firsts = firsts.join(earlier.select("run_id"), "run_id", "left_anti")
+            # Rows arrive in recorded order and alert only within the lookback of
+            # their schedule, so a run alerted earlier can only collide when it was
+            # scheduled no earlier than this batch's oldest eligible schedule.
+            oldest = firsts.agg(F.min("scheduled_time")).first()[0]
+            if oldest is not None:
+                recent = earlier.filter(F.col("scheduled_time") >= F.lit(oldest)).select("run_id")
+                firsts = firsts.join(recent, "run_id", "left_anti")
         firsts.select(*[F.col("recorded_at").alias("alerted_at") if c == "alerted_at" else c
                         for c in ALERT_COLUMNS]).write.mode("overwrite").parquet(
             f"{alerts_root}/batch={batch_id}")
@@ -128,22 +134,62 @@ def hourly_failure_result(spark: SparkSession, output_root: str) -> DataFrame:
 
 def run_state_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str,
                      trigger: str = "available_now", interval: str = "5 seconds",
-                     max_files_per_trigger: int | None = None):
-    """Upsert each run's latest state into a versioned state table, one version per batch.
-
-    The winner per run is a maximum over (recorded_at, final state, completed
-    time), which does not depend on arrival order; a replayed batch finds its
-    version already published and changes nothing.
+                     max_files_per_trigger: int | None = None, compact_every: int = 20):
+    """Upsert each run's latest state into a run state table.
+
+    Spark's state store keeps the winning row per run (a maximum over
+    recorded_at, final state and completed time, which does not depend on
+    arrival order), so each micro-batch emits only the runs it changed.  Those
+    rows are written under ``state_root/changes/batch=<id>``; every
+    ``compact_every`` batches the changes are folded into a new published
+    snapshot.  ``run_state_table`` reads the snapshot plus later changes.
+    Per-batch work is proportional to the batch, not to the whole table.
     """
+    rest = [c for c in RUN_COLUMNS if c != "run_id"]
+    order = F.struct(F.col("recorded_at"), (F.col("state") != "EXECUTING"), F.col("completed_time"))
+    latest = (
+        run_stream(spark, source, max_files_per_trigger)
+        .groupBy("run_id")
+        .agg(F.max_by(F.struct(*rest), order).alias("_r"))
+        .select("run_id", "_r.*")
+    )
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, state_root)
-        version = f"{batch_id:012d}"
-        if table.is_published(version):
-            return
-        prev = table.latest(before=version)
-        merged = final_states(batch.select(*RUN_COLUMNS))
-        if prev is not None:
-            merged = final_states(table.read(prev).select(*RUN_COLUMNS).unionByName(merged))
-        table.write(merged, version)
-
-    return _start(run_stream(spark, source, max_files_per_trigger), upsert, checkpoint, trigger, interval)
+        batch.write.mode("overwrite").parquet(f"{state_root}/changes/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact_run_state(batch.sparkSession, state_root, batch_id)
+
+    return _start(latest, upsert, checkpoint, trigger, interval, mode="update")
+
+
+def _state_parts(spark: SparkSession, state_root: str, upto: int | None = None):
+    snapshots = VersionedTable(spark, f"{state_root}/snapshots")
+    snap = snapshots.latest()
+    from tierline.session import FileSystem
+
+    batches = sorted(int(d.split("=")[1]) for d in FileSystem(spark, state_root).list_dirs(
+        f"{state_root}/changes") if d.startswith("batch="))
+    after = int(snap) if snap is not None else -1
+    todo = [b for b in batches if b > after and (upto is None or b <= upto)]
+    return snapshots, snap, todo
+
+
+def run_state_table(spark: SparkSession, state_root: str, upto: int | None = None) -> DataFrame:
+    """Current row per run: the latest snapshot upserted with the changes written after it."""
+    snapshots, snap, todo = _state_parts(spark, state_root, upto)
+    parts = [snapshots.read(snap).select(*RUN_COLUMNS)] if snap is not None else []
+    parts += [spark.read.parquet(f"{state_root}/changes/batch={b}").select(*RUN_COLUMNS) for b in todo]
+    if not parts:
+        return spark.createDataFrame([], RUN_SCHEMA)
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return final_states(merged) if len(parts) > 1 else merged
+
+
+def compact_run_state(spark: SparkSession, state_root: str, upto: int) -> None:
+    """Fold changes up to batch ``upto`` into a new snapshot (idempotent for the same ``upto``)."""
+    snapshots = VersionedTable(spark, f"{state_root}/snapshots")
+    version = f"{upto:012d}"
+    if not snapshots.is_published(version):
+        snapshots.write(run_state_table(spark, state_root, upto), version)
