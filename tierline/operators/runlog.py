@@ -159,11 +159,22 @@ def alert_evaluations(spark: SparkSession, runs: DataFrame, start: str, end: str
     )
 
 
-def final_states(runs: DataFrame) -> DataFrame:
-    """One row per run: latest recorded_at; ties go to a final state, then the latest completion."""
-    order = F.struct(
+def final_state_order() -> Column:
+    """Greatest wins: recorded_at, then a final state, then completed_time (NULL lowest).
+
+    Rows still tied are ordered by their remaining columns, so the choice is
+    deterministic.
+    """
+    return F.struct(
         F.col("recorded_at"), (F.col("state") != "EXECUTING"), F.col("completed_time"),
+        F.col("query_start_time"), F.col("scheduled_time"), F.col("state"), F.col("error_code"),
+        F.col("error_message"), F.col("name"), F.col("database_name"), F.col("schema_name"),
     )
+
+
+def final_states(runs: DataFrame) -> DataFrame:
+    """One row per run: latest recorded_at; ties go to a final state, then the latest completion."""
+    order = final_state_order()
     rest = [c for c in RUN_COLUMNS if c != "run_id"]
     return (
         runs.groupBy("run_id")

@@ -51,7 +51,10 @@ SELECT run_id, database_name, schema_name, name, state, error_code, error_messag
 FROM (
   SELECT *, row_number() OVER (
       PARTITION BY run_id
-      ORDER BY recorded_at DESC, (state <> 'EXECUTING') DESC, completed_time DESC NULLS LAST) AS rn
+      ORDER BY recorded_at DESC, (state <> 'EXECUTING') DESC, completed_time DESC NULLS LAST,
+               query_start_time DESC NULLS LAST, scheduled_time DESC NULLS LAST, state DESC NULLS LAST,
+               error_code DESC NULLS LAST, error_message DESC NULLS LAST, name DESC NULLS LAST,
+               database_name DESC NULLS LAST, schema_name DESC NULLS LAST) AS rn
   FROM task_runs)
 WHERE rn = 1
 """

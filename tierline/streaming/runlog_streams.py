@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.operators.runlog import RUN_COLUMNS, final_states
+from tierline.operators.runlog import RUN_COLUMNS, final_state_order, final_states
 from tierline.sources.tables import VersionedTable
 
 RUN_SCHEMA = (
@@ -146,7 +146,7 @@ def run_state_stream(spark: SparkSession, source: str, state_root: str, checkpoi
     Per-batch work is proportional to the batch, not to the whole table.
     """
     rest = [c for c in RUN_COLUMNS if c != "run_id"]
-    order = F.struct(F.col("recorded_at"), (F.col("state") != "EXECUTING"), F.col("completed_time"))
+    order = final_state_order()
     latest = (
         run_stream(spark, source, max_files_per_trigger)
         .groupBy("run_id")
