@@ -100,7 +100,7 @@ def test_incremental_merge_equals_backfill(spark, change):
     for day in (1, 2, 3):
         batch = H.batch_winners(lines.filter(F.col("extract_date") == dt.date(2026, 3, day)), THING)
         hist = H.merge_batch(hist, batch, THING, change).checkpoint()
-    cols = [c for c in H.history_columns(THING) if c != THING.surrogate]
+    cols = H.history_columns(THING)
     a = sorted((tuple(r) for r in hist.select(*cols).collect()), key=repr)
     b = sorted((tuple(r) for r in _history(spark, change).select(*cols).collect()), key=repr)
     assert a == b

@@ -16,6 +16,9 @@ Change tests (``change``):
   standard comparison; a NULL on either side means "no change".
 * ``'insert_only'``  a key gets one version from its first batch and keeps it.
 
+Surrogate keys count from 1 in (batch clock, business key) order, so both
+builders and any rerun give every version the same key.
+
 A batch's clock is its extract date at midnight.  An open version starts at
 its batch clock and ends at 9999-12-31; closing sets its end and update time
 to the clock of the replacing batch.
@@ -136,7 +139,8 @@ def history_from_batches(winners: DataFrame, entity: Entity, change: str = "any"
         F.when(nxt.isNull(), F.lit("Y")).otherwise(F.lit("N")).alias("active_flag"),
         "extract_date",
     )
-    keyed = assign_dense_keys(versions, "extract_date", entity.surrogate, base=key_base)
+    keyed = assign_dense_keys(versions, "extract_date", entity.surrogate, base=key_base,
+                              tie_break=tuple(entity.keys))
     return keyed.select(*history_columns(entity))
 
 
@@ -209,7 +213,8 @@ def merge_batch(history: DataFrame, batch: DataFrame, entity: Entity, change: st
         F.lit("Y").alias("active_flag"),
         F.col("_s_extract_date").alias("extract_date"),
     )
-    fresh = assign_dense_keys(fresh, "extract_date", entity.surrogate, base=key_base).select(*hist_cols)
+    fresh = assign_dense_keys(fresh, "extract_date", entity.surrogate, base=key_base,
+                              tie_break=tuple(keys)).select(*hist_cols)
     return closed.unionByName(kept).unionByName(fresh)
 
 

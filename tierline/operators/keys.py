@@ -20,15 +20,20 @@ from tierline.session import checkpoint_root
 _PART_SHIFT = 33
 
 
-def assign_dense_keys(df: DataFrame, order_col: str, key_name: str, base=0) -> DataFrame:
+def assign_dense_keys(df: DataFrame, order_col: str, key_name: str, base: int = 0,
+                      tie_break: tuple[str, ...] = ()) -> DataFrame:
     """Add ``key_name`` numbered from ``base + 1`` in ``order_col`` order.
 
-    ``base`` may be an int or a one-row DataFrame column value (Column-free int
-    is simplest); ties in ``order_col`` are numbered in an arbitrary order.
+    With ``tie_break`` columns the rows are range-partitioned and sorted on
+    (order_col, *tie_break), so numbering follows that order exactly and a
+    rerun over the same rows gives the same keys; without them, rows tied on
+    ``order_col`` are numbered in partition order.
     """
     checkpoint_root(df.sparkSession)
+    cols = [order_col, *tie_break]
+    ordered = df.repartitionByRange(*cols) if tie_break else df
     tagged = (
-        df.sortWithinPartitions(order_col)
+        ordered.sortWithinPartitions(*cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", _PART_SHIFT))
         .checkpoint(eager=True)
