@@ -36,13 +36,26 @@ def failed_in_window(runs: DataFrame, as_of: Column, hours: int) -> DataFrame:
     return runs.filter((F.col("state") == "FAILED") & in_lookback(as_of, hours))
 
 
+def first_delivery_order() -> Column:
+    """Greatest wins: earliest recorded_at, then the most complete row (NULL lowest)."""
+    return F.struct(
+        (F.lit(0) - F.unix_micros(F.col("recorded_at"))), F.col("completed_time"), F.col("query_start_time"),
+        F.col("error_code"), F.col("error_message"), F.col("name"), F.col("database_name"),
+        F.col("schema_name"), F.col("state"), F.col("scheduled_time"),
+    )
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per run: its first delivery among ``rows`` (see ``first_delivery_order``)."""
+    return rows.groupBy("run_id").agg(
+        F.max_by(F.struct(*[c for c in RUN_COLUMNS if c != "run_id"]), first_delivery_order()).alias("_r")
+    ).select("run_id", "_r.*")
+
+
 def failure_report(runs: DataFrame, as_of: Column, hours: int, zone: str, account: str | None,
                    keep_schedule: bool = False) -> DataFrame:
     """One row per failed run in the window, start and end shown in ``zone``."""
-    failed = failed_in_window(runs, as_of, hours)
-    one = failed.groupBy("run_id").agg(
-        F.min_by(F.struct(*[c for c in RUN_COLUMNS if c != "run_id"]), F.col("recorded_at")).alias("_r")
-    ).select("run_id", "_r.*")
+    one = first_deliveries(failed_in_window(runs, as_of, hours))
     cols = [
         "run_id", "database_name", "schema_name", "name",
         F.col("state").alias("status_message"), "error_code", "error_message",

@@ -80,7 +80,9 @@ SELECT run_id, database_name, schema_name, name, state AS status_message, error_
        timezone('Asia/Kolkata', completed_time) AS completed_time,
        'HRW_ACCOUNT' AS account
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY recorded_at) AS rn
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY recorded_at, completed_time DESC NULLS LAST, query_start_time DESC NULLS LAST,
+                                       error_code DESC NULLS LAST, error_message DESC NULLS LAST, name DESC NULLS LAST,
+                                       database_name DESC NULLS LAST, schema_name DESC NULLS LAST) AS rn
   FROM task_runs
   WHERE state = 'FAILED'
     AND scheduled_time BETWEEN TIMESTAMPTZ '2026-03-10 00:00:00+00' - INTERVAL 84 HOUR

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.operators.runlog import RUN_COLUMNS, final_state_order, final_states
+from tierline.operators.runlog import RUN_COLUMNS, final_state_order, final_states, first_deliveries
 from tierline.sources.tables import VersionedTable
 
 RUN_SCHEMA = (
@@ -51,9 +51,7 @@ def failure_alert_stream(spark: SparkSession, source: str, alerts_root: str, che
             (F.col("state") == "FAILED")
             & (F.col("recorded_at") <= F.timestamp_add("HOUR", F.lit(lookback_hours), F.col("scheduled_time")))
         )
-        firsts = eligible.groupBy("run_id").agg(
-            F.min_by(F.struct(*[c for c in RUN_COLUMNS if c != "run_id"]), F.col("recorded_at")).alias("_r")
-        ).select("run_id", "_r.*")
+        firsts = first_deliveries(eligible)
         spark_ = batch.sparkSession
         earlier = _earlier_batches(spark_, alerts_root, batch_id)
         if earlier is not None:
@@ -193,3 +191,27 @@ def compact_run_state(spark: SparkSession, state_root: str, upto: int) -> None:
     version = f"{upto:012d}"
     if not snapshots.is_published(version):
         snapshots.write(run_state_table(spark, state_root, upto), version)
+
+
+# Reference SQL (DuckDB): what the streams hold after the whole run log has arrived.
+
+FAILURE_ALERTS_SQL = """
+SELECT run_id, name, database_name, schema_name, error_code, error_message, scheduled_time,
+       recorded_at AS alerted_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY recorded_at, completed_time DESC NULLS LAST, query_start_time DESC NULLS LAST,
+                                       error_code DESC NULLS LAST, error_message DESC NULLS LAST, name DESC NULLS LAST,
+                                       database_name DESC NULLS LAST, schema_name DESC NULLS LAST) AS rn
+  FROM task_runs
+  WHERE state = 'FAILED' AND recorded_at <= scheduled_time + INTERVAL 72 HOUR)
+WHERE rn = 1
+"""
+
+HOURLY_FAILURES_SQL = """
+SELECT date_trunc('hour', scheduled_time) AS window_start,
+       date_trunc('hour', scheduled_time) + INTERVAL 1 HOUR AS window_end,
+       name, count(DISTINCT run_id) AS failed_runs
+FROM task_runs
+WHERE state = 'FAILED' AND recorded_at <= date_trunc('hour', scheduled_time) + INTERVAL 3 HOUR
+GROUP BY ALL
+"""
