@@ -59,3 +59,16 @@ def test_digest_with_no_failures_keeps_header(spark):
     out = failure_digest(empty).first()
     assert out.failures == 0
     assert out.html.count("<tr>") == 1
+
+
+def test_digest_over_run_log_keeps_every_row_in_order(spark, sf_small):
+    from tierline.operators import runlog as R
+
+    as_of = R.utc_instant(J.DEFAULT_AS_OF)
+    report = R.failure_report(spark.read.parquet(f"{sf_small}/task_runs.parquet"), as_of, 84,
+                              "Asia/Kolkata", "HRW_ACCOUNT", keep_schedule=True)
+    expected = [r.name for r in report.orderBy("scheduled_time", "run_id").collect()]
+    out = R.failure_digest(report, chunks=4).first()
+    assert out.failures == len(expected) == out.html.count("<tr>") - 1
+    cells = [row.split("</td><td>")[2] for row in out.html.split("<tr><td>")[1:]]
+    assert cells == expected

@@ -78,11 +78,13 @@ def _cell(c: Column) -> Column:
     return F.concat(F.lit("<td>"), F.coalesce(html_escape(c), F.lit("")), F.lit("</td>"))
 
 
-def failure_digest(report: DataFrame) -> DataFrame:
+def failure_digest(report: DataFrame, chunks: int | None = None) -> DataFrame:
     """Fold report rows (with scheduled_time) into one HTML table and a count.
 
-    The whole table is one value, so its rows meet in one final aggregate;
-    each row is formatted where it lies and partial aggregates are merged.
+    Rows are formatted where they lie, range-partitioned by (scheduled_time,
+    run_id) and concatenated per partition in order; only the ordered
+    per-partition chunks meet in the final aggregate, which builds the one
+    HTML value.
     """
     fmt = "yyyy-MM-dd HH:mm:ss"
     row_html = F.concat(
@@ -93,13 +95,23 @@ def failure_digest(report: DataFrame) -> DataFrame:
         _cell(F.date_format("query_start_time", fmt)), _cell(F.date_format("completed_time", fmt)),
         F.lit("</tr>"),
     )
+    n = chunks or report.sparkSession.sparkContext.defaultParallelism
+    rows = report.select("scheduled_time", "run_id", row_html.alias("html"))
+    ordered = rows.repartitionByRange(n, "scheduled_time", "run_id")
+    parts = ordered.groupBy(F.spark_partition_id().alias("part")).agg(
+        F.min(F.struct("scheduled_time", "run_id")).alias("first"),
+        F.array_join(F.transform(
+            F.array_sort(F.collect_list(F.struct("scheduled_time", "run_id", "html"))),
+            lambda r: r["html"]), "").alias("chunk"),
+        F.count(F.lit(1)).alias("n"),
+    )
     header = "<tr>" + "".join(f"<th>{h}</th>" for h in DIGEST_HEADER) + "</tr>"
-    rows = F.array_sort(F.collect_list(F.struct("scheduled_time", "run_id", row_html.alias("html"))))
-    body = F.array_join(F.transform(rows, lambda r: r["html"]), "")
-    return report.agg(
+    body = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("first", "chunk"))),
+                                    lambda c: c["chunk"]), "")
+    return parts.agg(
         F.concat(F.lit("<table border=\"1\">" + header), F.coalesce(body, F.lit("")),
                  F.lit("</table>")).alias("html"),
-        F.count(F.lit(1)).alias("failures"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures"),
     )
 
 
