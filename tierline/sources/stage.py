@@ -106,13 +106,46 @@ def scan_csv(spark: SparkSession, root: str, names: list[str], fields: list[str]
     )
 
 
-def number_lines(scan: DataFrame, root_uri: str, fields: list[str]) -> DataFrame:
-    """Lines of a ``scan_csv`` scan with src_file (relative) and 1-based src_row."""
+SPLIT_ROWS_BROADCAST = 1_000_000
+
+
+def split_bound(spark: SparkSession, sizes: list[int]) -> int:
+    """An upper bound on the input splits Spark makes of files with these sizes.
+
+    A split is never smaller than min(maxPartitionBytes, openCostInBytes), so a
+    file yields at most ceil(size / that) splits (one if it is compressed).
+    """
+    smallest = min(_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")),
+                   _bytes(spark.conf.get("spark.sql.files.openCostInBytes", "4m")))
+    return sum(max(1, -(-int(n) // max(smallest, 1))) for n in sizes)
+
+
+def _bytes(text: str) -> int:
+    """A Spark byte-size setting ('134217728b', '128m', '4194304') in bytes."""
+    t = text.strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
+             "t": 1 << 40, "tb": 1 << 40}
+    for suffix in sorted(units, key=len, reverse=True):
+        if t.endswith(suffix) and t[: -len(suffix)].strip().isdigit():
+            return int(t[: -len(suffix)]) * units[suffix]
+    return int(t)
+
+
+def number_lines(scan: DataFrame, root_uri: str, fields: list[str], max_splits: int | None = None) -> DataFrame:
+    """Lines of a ``scan_csv`` scan with src_file (relative) and 1-based src_row.
+
+    ``max_splits`` is a known bound on the number of input splits; when it is
+    small the split table is broadcast without counting it first.
+    """
     splits = scan.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     # One row per input split: bounded by input bytes / split size.
-    lines = scan.join(broadcast_if_small(splits, max_rows=1_000_000), ["_path", "_block"])
+    if max_splits is not None and max_splits <= SPLIT_ROWS_BROADCAST:
+        small = F.broadcast(splits)
+    else:
+        small = broadcast_if_small(splits, max_rows=SPLIT_ROWS_BROADCAST)
+    lines = scan.join(small, ["_path", "_block"])
     return lines.select(
         *fields,
         _relative("_path", root_uri).alias("src_file"),
@@ -123,13 +156,18 @@ def number_lines(scan: DataFrame, root_uri: str, fields: list[str]) -> DataFrame
 
 
 def read_csv_lines(spark: SparkSession, root: str, names: list[str], fields: list[str],
-                   options: dict | None = None) -> DataFrame:
-    """Raw text lines of the named CSV files with src_file, src_row, size and mtime."""
+                   options: dict | None = None, sizes: list[int] | None = None) -> DataFrame:
+    """Raw text lines of the named CSV files with src_file, src_row, size and mtime.
+
+    ``sizes`` (bytes per file, when known from a listing) bound the number of
+    splits without an extra pass over the files.
+    """
     if not names:
         schema = ", ".join(f"`{f}` string" for f in fields)
         return spark.createDataFrame([], schema + ", src_file string, src_row bigint, "
                                      "file_size bigint, file_mtime timestamp")
-    return number_lines(scan_csv(spark, root, names, fields, options), qualified(spark, root), fields)
+    bound = split_bound(spark, sizes) if sizes is not None else None
+    return number_lines(scan_csv(spark, root, names, fields, options), qualified(spark, root), fields, bound)
 
 
 @dataclass
@@ -177,9 +215,10 @@ class StagingArea:
         return [int(d.split("=", 1)[1]) for d in self.fs.list_dirs(self._dir(part)) if d.startswith("load_id=")]
 
     def _read(self, part: str, schema: str) -> DataFrame:
+        """A table of the area, read with its known schema (no inference pass)."""
         if not self._load_ids(part):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._dir(part))
+        return self.spark.read.schema(schema).parquet(self._dir(part))
 
     def _typed_schema(self) -> str:
         types = ", ".join(f"`{f.name}` {f.spark_type}" for f in self.entity.fields)
@@ -236,11 +275,13 @@ class StagingArea:
         if on_error not in ("continue", "skip_file", "abort"):
             raise ValueError("on_error must be 'continue', 'skip_file' or 'abort'")
         todo = self.pending(candidates, force).select("name", "size", "last_modified")
-        names = [r.name for r in todo.collect()]
+        listed = todo.collect()
+        names = [r.name for r in listed]
         load_id = self.next_load_id()
         if not names:
             return LoadResult(load_id, [], None, "NOTHING_TO_LOAD")
-        raw = read_csv_lines(self.spark, stage_root, names, self.entity.field_names)
+        raw = read_csv_lines(self.spark, stage_root, names, self.entity.field_names,
+                             sizes=[r.size for r in listed])
         typed = type_lines(raw, self.entity, load_ts, keep=("file_mtime",)).withColumnRenamed(
             "file_mtime", "landed_at")
         failing = F.col("_failure").isNotNull()
@@ -264,7 +305,8 @@ class StagingArea:
             (load_ts if not isinstance(load_ts, str) else F.to_timestamp_ntz(F.lit(load_ts)))
             .alias("loaded_at"),
         ).write.mode("overwrite").parquet(f"{self._dir('ledger')}/load_id={load_id}")
-        written = self.spark.read.parquet(part).withColumn(
+        written = self.spark.read.schema(self._typed_schema() + ", fail_column string, fail_rule string, "
+                                          "line_status string").parquet(part).withColumn(
             "_failure", F.when(F.col("fail_column").isNotNull(),
                                F.struct(F.col("fail_column").alias("column"), F.col("fail_rule").alias("rule"))))
         skipped = self.skipped_files().filter(F.col("load_id") == load_id) if on_error == "skip_file" else None
