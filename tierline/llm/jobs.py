@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import decontaminate, exact_dedup, language, licenses, packing, pseudonyms, sharding, simhash
+from tierline.llm import decontaminate, exact_dedup, language, licenses, packing, pseudonyms, repeats, sharding, simhash
 from tierline.llm.tables import read_table
 
 PSEUDONYM_KEY = "corpus-2025"
@@ -67,3 +67,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal text apart from white space, and the one to keep."""
     groups = exact_dedup.copy_groups(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return groups.select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes or more that occur elsewhere too."""
+    found = repeats.repeated_passages(read_table(spark, data_dir, "documents"))
+    sizes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", sizes.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
