@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Ranges are cut by the first characters and a hash of the text, which keeps the sampled splitters small.
+HEAD = 32
 
 
 def content(text: Column) -> Column:
@@ -23,12 +25,16 @@ def content(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
+def digest(content: Column) -> Column:
+    return F.coalesce(F.sha2(content, 256), F.lit(""))  # never null, which spares a filter that would compute it twice
+
+
 def frequent_texts(docs: DataFrame, min_rows: int, share: int) -> DataFrame:
     """Digest, size and kept document of texts shared by many rows: fewer than ``share`` texts."""
     at_least = max(min_rows, docs.count() // share)
     order = F.struct((-F.length(F.coalesce("text", F.lit("")))).alias("size"), F.col("doc_id").isNull(), "doc_id")
     return (
-        docs.groupBy(F.sha2(content(F.col("text")), 256).alias("hot_digest"))
+        docs.groupBy(digest(content(F.col("text"))).alias("hot_digest"))
         .agg(F.count("*").alias("hot_size"), F.min(order).alias("first"))
         .where(F.col("hot_size") > at_least)
         .select("hot_digest", "hot_size", F.col("first.doc_id").alias("hot_keep"))
@@ -46,14 +52,16 @@ def copy_groups(docs: DataFrame, min_rows: int = 256, share: int = 1000) -> Data
     each other.  An empty table gives an empty result.
     """
     hot = frequent_texts(docs, min_rows, share)
-    digest = F.sha2(content(F.col("doc.text")), 256)
-    rows = docs.select(F.struct("*").alias("doc")).join(F.broadcast(hot), digest == F.col("hot_digest"), "left")
-    rows = rows.select(
-        "doc", "hot_size", "hot_keep",
+    # The text is a column of its own here, so that its white space is removed once for all three.
+    marked = docs.select(F.struct("*").alias("doc"), content(docs["text"]).alias("content")).select(
+        "doc", F.left("content", F.lit(HEAD)).alias("head"), F.xxhash64("content").alias("mark"), digest(F.col("content")).alias("digest")
+    )
+    rows = marked.join(F.broadcast(hot), F.col("digest") == F.col("hot_digest"), "left").select(
+        "doc", "head", "mark", "hot_size", "hot_keep",
         F.when(F.col("hot_size").isNotNull(), F.pmod(F.xxhash64("doc.doc_id"), F.lit(share))).otherwise(0).alias("part"),
     )
-    ranged = rows.repartitionByRange(content(F.col("doc.text")), "part").withColumn("content", content(F.col("doc.text")))
-    neighbours = Window.partitionBy("content", "part").orderBy(
+    ranged = rows.repartitionByRange("head", "mark", "part").withColumn("content", content(F.col("doc.text")))
+    neighbours = Window.partitionBy("head", "mark", "content", "part").orderBy(
         F.length(F.coalesce("doc.text", F.lit(""))).desc(), F.col("doc.doc_id").asc_nulls_last()
     )
     whole = neighbours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -70,7 +78,7 @@ def copy_groups(docs: DataFrame, min_rows: int = 256, share: int = 1000) -> Data
         keep_id.alias("keep_id"),
         F.coalesce("hot_size", "near_size").alias("group_size"),
         ((F.col("place") == 1) & F.col("doc.doc_id").eqNullSafe(keep_id)).alias("kept"),
-        F.sha2("content", 256).alias("text_sha256"),
+        digest(F.col("content")).alias("text_sha256"),
     )
 
 
