@@ -85,8 +85,7 @@ def known_sentences() -> dict[str, str]:
     """Names of all known sentences by their plain text."""
     known = {}
     for name, text in SENTENCES.items():
-        for part in re.split(r";\s", text)[-1:] if name.startswith("mpl") else [text]:
-            known[plain(part)] = name
+        known[plain(text)] = name
     for licence, names in NAMES.items():
         for opening in OPENINGS:
             for name in [*names, licence]:
@@ -99,7 +98,7 @@ def _breaks(known: dict[str, str]) -> str:
     words = [k.split() for k in known]
     opening = "|".join(sorted({r"\W+".join(w[:2]) for w in words}))
     closing = "|".join(sorted({" ".join(w[-1:]) for w in words}))
-    return rf"(?i)(?<=[.!?:])\s+|;\s+(?!either version)|\n\s*\n|\n(?=\W*(?:{opening})\b)|(?<=\b(?:{closing}))[ \t]*\n"
+    return rf"(?i)(?<=[.!?:])(?<!License-Identifier:)\s+|;\s+(?!either version)|\n\s*\n|\n(?=\W*(?:{opening})\b)|(?<=\b(?:{closing}))[ \t]*\n"
 
 
 def license_sentences(text: Column) -> Column:
