@@ -1,5 +1,6 @@
 import pytest
 
+from tierline.operators.runlog import alert_evaluations
 from tierline.plans import runlog_jobs as J
 from tests.oracle import assert_same_rows
 
@@ -72,3 +73,11 @@ def test_digest_over_run_log_keeps_every_row_in_order(spark, sf_small):
     assert out.failures == len(expected) == out.html.count("<tr>") - 1
     cells = [row.split("</td><td>")[2] for row in out.html.split("<tr><td>")[1:]]
     assert cells == expected
+
+
+def test_alert_counts_a_failure_only_after_it_is_recorded(spark):
+    # A made-up run, recorded 0.4 seconds after a tick.
+    runs = spark.sql("""SELECT 1L AS run_id, 'FAILED' AS state, TIMESTAMP'2026-02-21 07:30:00' AS scheduled_time,
+                        TIMESTAMP'2026-02-21 08:00:00.4' AS recorded_at""")
+    ticks = alert_evaluations(spark, runs, "2026-02-21 08:00:00", "2026-02-21 08:10:00")
+    assert [r.failures for r in ticks.collect()] == [1, 0]

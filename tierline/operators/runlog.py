@@ -151,8 +151,8 @@ def alert_evaluations(spark: SparkSession, runs: DataFrame, start: str, end: str
         .groupBy("run_id", "scheduled_time")
         .agg(F.min("recorded_at").alias("first_recorded"))
         .select(
-            F.unix_seconds(F.greatest("first_recorded", "scheduled_time")).alias("lo"),
-            (F.unix_seconds("scheduled_time") + lookback_hours * 3600).alias("hi"),
+            (F.unix_micros(F.greatest("first_recorded", "scheduled_time")) / 1_000_000).alias("lo"),
+            (F.unix_micros("scheduled_time") / 1_000_000 + lookback_hours * 3600).alias("hi"),
         )
         .select(
             F.greatest(F.ceil((F.col("lo") - t0) / step), F.lit(0)).cast("long").alias("k_lo"),

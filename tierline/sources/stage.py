@@ -183,7 +183,7 @@ class StagingArea:
     """A staging table, its set-aside lines and its load ledger, kept together.
 
     Layout under ``root``: ``g<generation>/lines`` partitioned by ``load_id`` and
-    ``line_status`` ('typed', 'rejected', or 'skipped_file' for typed lines of a
+    ``line_status`` ('typed', 'rejected', or 'skipped_file' for all lines of a
     file a skip-file load set aside), and ``g<generation>/ledger`` partitioned
     by ``load_id``.  A load writes all its lines in one pass under its load
     number and the ledger last, so a retried load overwrites its own partition.
@@ -241,7 +241,7 @@ class StagingArea:
 
     def rejects(self) -> DataFrame:
         """Lines set aside: file, line, first failing column and rule."""
-        return self.lines().filter(F.col("line_status") == "rejected").select(
+        return self.lines().filter(F.col("fail_column").isNotNull()).select(
             "src_file", "src_row", F.col("fail_column").alias("column_name"),
             F.col("fail_rule").alias("rule"), "load_id")
 
@@ -251,7 +251,7 @@ class StagingArea:
 
     def skipped_files(self) -> DataFrame:
         """Files a 'skip_file' load set aside whole because a line failed typing."""
-        return self.lines().filter(F.col("line_status") != "typed").select("src_file", "load_id").distinct()
+        return self.lines().filter(F.col("line_status") == "skipped_file").select("src_file", "load_id").distinct()
 
     def next_load_id(self) -> int:
         return max(self._load_ids("ledger"), default=0) + 1
@@ -291,11 +291,12 @@ class StagingArea:
             if first.count() > 0:
                 return LoadResult(load_id, names, first, "LOAD_FAILED")
         elif on_error == "skip_file":
-            bad = [r.src_file for r in typed.filter(failing).select("src_file").distinct().collect()]
-            status = status.when(F.col("src_file").isin(bad), F.lit("skipped_file"))
+            bad = typed.filter(failing).select("src_file", F.lit(True).alias("_bad_file")).distinct()
+            typed = typed.join(bad, "src_file", "left")
+            status = F.when(F.col("_bad_file"), F.lit("skipped_file"))
         part = f"{self._dir('lines')}/load_id={load_id}"
         typed.select(
-            *[c for c in typed.columns if c != "_failure"],
+            *[c for c in typed.columns if c not in ("_failure", "_bad_file")],
             F.col("_failure.column").alias("fail_column"),
             F.col("_failure.rule").alias("fail_rule"),
             status.otherwise(F.lit("typed")).alias("line_status"),
@@ -314,11 +315,11 @@ class StagingArea:
 
 
 def file_report(typed: DataFrame, files: DataFrame) -> DataFrame:
-    """Per-file load result of typed lines (continue mode)."""
+    """Per-file load result of written lines: a line counts as loaded if its status is 'typed'."""
     failing = F.col("_failure").isNotNull()
     per_file = typed.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("rows_parsed"),
-        F.count_if(~failing).alias("rows_loaded"),
+        F.count_if(F.col("line_status") == "typed").alias("rows_loaded"),
         F.count_if(failing).alias("errors_seen"),
         F.min_by(F.struct("src_row", "_failure"), F.when(failing, F.col("src_row"))).alias("_first"),
     )
