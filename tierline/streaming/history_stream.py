@@ -3,7 +3,9 @@
 The stream reads new Parquet files of a staging table.  Within a micro-batch
 the lines are merged extract date by extract date; each merge is published as
 its own history version named after the batch and date, so a replayed batch
-finds its versions published and changes nothing.
+finds its versions published and changes nothing.  Lines of a date that the
+history has already reached come late: it is then built anew from all staged
+lines, which gives the same history in whatever order files arrive.
 """
 
 from __future__ import annotations
@@ -40,6 +42,13 @@ def history_stream(spark: SparkSession, staging_glob: str, history_root: str, ch
                 if table.is_published(version):
                     continue
                 prev_v = table.latest(before=version)
+                if prev_v and day <= prev_v.partition("-")[2]:
+                    staged = session.read.schema(staging_schema(entity)).parquet(staging_glob).withColumn(
+                        "extract_date", extract_date_of(F.col("src_file")))
+                    last = staged.agg(F.max("extract_date")).first()[0].isoformat()
+                    rebuilt = H.history_from_batches(H.batch_winners(staged, entity), entity, change)
+                    table.write(rebuilt, f"{batch_id:09d}-{last}")
+                    return
                 prev = table.read(prev_v) if prev_v else H.empty_history(session, entity)
                 day_lines = lines.filter(F.col("extract_date") == F.lit(day).cast("date"))
                 table.write(H.merge_batch(prev, H.batch_winners(day_lines, entity), entity, change), version)
