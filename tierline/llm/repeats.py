@@ -11,6 +11,8 @@ strings mostly share theirs, so there is about one anchor for 140 bytes.
   repeats as a whole.  Then all its strings do.
 * Only where stretches around equal anchors differ, at the edges of repeated
   passages, are the strings themselves compared, one copy of each stretch.
+  Before that, hashes of growing contexts tell how far to either side of the
+  anchor a stretch can agree with any other, and rule out most strings.
 
 Copies are counted, never paired, so a passage that a third of all documents
 share costs no more than any other text of its size.
@@ -19,21 +21,28 @@ share costs no more than any other text of its size.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.tables import stored
 
+#: The seed of Spark's own xxhash64.
+HASH_SEED = 42
 LENGTH = 400
 PART = 128
 SEGMENT = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 20
+ANCHOR = pa.struct([(name, pa.int64()) for name in ("anchor", "stretch", "first", "last", "place")])
+#: Contexts on either side of an anchor grow by this many bytes.
+STEP = 34
+STEPS = (LENGTH - PART) // STEP
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -82,7 +91,7 @@ def segments(size: int, length: int = LENGTH) -> Iterator[tuple[int, int]]:
 
 
 def anchors(data: np.ndarray, length: int = LENGTH, part: int = PART) -> tuple[np.ndarray, ...]:
-    """Anchor hash, stretch hash, first and last string start for each run of strings with one anchor."""
+    """Anchor hash, stretch hash, first and last string start and anchor place for each run of strings with one anchor."""
     found = []
     for start, end in segments(len(data), length):
         hashes = Hashes(data[start:end])
@@ -94,15 +103,12 @@ def anchors(data: np.ndarray, length: int = LENGTH, part: int = PART) -> tuple[n
         first, last = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(chosen)])) - 1
         at = chosen[first].astype(np.int64)
         stretch = hashes.at(first, last + length) ^ _mixed((at - first).astype(np.uint64))
-        found.append((own[at], stretch, first + start, last + start))
+        found.append((own[at].view(np.int64), stretch.view(np.int64), first + start, last + start, at + start))
     if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return tuple(np.empty(0, np.int64) for _ in ANCHOR)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-ANCHOR = pa.struct([("anchor", pa.int64()), ("stretch", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
-
-
 def _anchored(docs: DataFrame) -> DataFrame:
     """One row per document with its bytes' count and digest, its anchors, and a number of its own."""
 
@@ -112,15 +118,16 @@ def _anchored(docs: DataFrame) -> DataFrame:
             texts = [(t.as_py() or "").encode() for t in batch.column(1)]
             found = [anchors(np.frombuffer(t, np.uint8)) for t in texts]
             columns = [np.concatenate(c) for c in zip(*found)]
-            fields = [pa.array(c.view(np.int64)) for c in columns]
+            fields = [pa.array(c) for c in columns]
             offsets = np.cumsum([0] + [len(f[0]) for f in found]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, fields=list(ANCHOR)))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(np.arange(len(texts)) + number), pa.array([len(t) for t in texts], pa.int64()),
-                    pa.array([hashlib.sha256(t).hexdigest() for t in texts]), lists,
+                    pa.array([hashlib.sha256(t).hexdigest() for t in texts]),
+                    pa.array(np.array([xxhash.xxh64_intdigest(t, HASH_SEED) for t in texts], np.uint64).view(np.int64)), lists,
                 ],
-                ["doc_id", "row", "n_bytes", "sha256", "anchors"],
+                ["doc_id", "row", "n_bytes", "sha256", "mark", "anchors"],
             )
             number += len(texts)
 
@@ -128,62 +135,88 @@ def _anchored(docs: DataFrame) -> DataFrame:
         yield from run(TaskContext.get().partitionId(), (b for b in batches if b.num_rows))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    anchor = "struct<anchor: bigint, stretch: bigint, first: bigint, last: bigint>"
+    anchor = "struct<anchor: bigint, stretch: bigint, first: bigint, last: bigint, place: bigint>"
     return docs.select("doc_id", "text").mapInArrow(
-        numbered, f"doc_id {kind}, row long, n_bytes long, sha256 string, anchors array<{anchor}>"
+        numbered, f"doc_id {kind}, row long, n_bytes long, sha256 string, mark long, anchors array<{anchor}>"
     )
 
 
 def _with_text(docs: DataFrame, rows: DataFrame, lists: DataFrame) -> DataFrame:
     """The texts of the documents that ``lists`` (row, parts) names, with row and parts."""
-    wanted = rows.join(lists, "row").select(F.col("doc_id").alias("own_id"), "sha256", "row", "parts")
-    texts = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    same = texts["doc_id"].eqNullSafe(wanted["own_id"]) & (texts["digest"] == wanted["sha256"])
+    wanted = rows.join(lists, "row").select(F.col("doc_id").alias("own_id"), F.col("mark").alias("own_mark"), "row", "parts")
+    texts = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark"))
+    same = texts["doc_id"].eqNullSafe(wanted["own_id"]) & (texts["mark"] == wanted["own_mark"])
     return texts.join(wanted, same).select("row", "text", "parts")
 
 
 BY_ITSELF, ASKS, KNOWN = 0, 1, 2
-WINDOWS = 1 << 20
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the strings in the given stretches; equal ones within a block are settled at once.
-
-    A block sends each hash once, so the strings of a very common passage
-    arrive as often as there are blocks, not documents.
+BLOCK = 1 << 20
+HASHED = "state long, row long, at long, key long"
+
+
+def _context_hashes(data: np.ndarray, part: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of an anchor with each context to its left and right, as far as the stretch goes, and their numbers."""
+    place, low, high = part["place"], part["first"], part["last"] + LENGTH
+    hashes, steps = Hashes(data[low:high]), np.arange(1, STEPS + 1) * STEP
+    left = place - low - steps
+    right = place - low + PART + steps
+    left, right = left[left >= 0], right[right <= high - low]
+    here = np.full(len(left), place - low + PART), np.full(len(right), place - low)
+    key = np.concatenate((hashes.at(left, here[0]), ~hashes.at(here[1], right)))
+    return key, 2 * STEPS * place + np.concatenate((np.arange(len(left)), STEPS + np.arange(len(right))))
+
+
+def _string_hashes(data: np.ndarray, part: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the strings of a stretch that its shared contexts allow, and where they start."""
+    place, shared = part["place"], part["shared"]
+    left = (sum(s < STEPS for s in shared) + 1) * STEP - 1
+    right = (sum(s >= STEPS for s in shared) + 1) * STEP - 1
+    first, last = max(part["first"], place - left), min(part["last"], place + PART + right - LENGTH)
+    if first > last:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    return Hashes(data[first : last + LENGTH]).windows(LENGTH), np.arange(first, last + 1)
+
+
+def _hashed(hashes_of: Callable[[np.ndarray, dict], tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """Hash the given stretches of each text; equal hashes within a block of stretches are settled at once.
+
+    A block sends each hash once, so what a very common passage gives arrives
+    as often as there are blocks, not documents.
     """
-    held: list[np.ndarray] = []
-
-    def block() -> pa.RecordBatch:
-        key, row, at, state = (np.concatenate(c) for c in zip(*held))
-        order = np.argsort(key, kind="stable")
-        key, row, at, state = key[order], row[order], at[order], state[order]
-        new = np.concatenate(([True], key[1:] != key[:-1]))
-        repeated = ~new | np.concatenate((~new[1:], [False]))
-        known = repeated & (state == ASKS)
-        columns = [np.concatenate((c[new], d[known])) for c, d in ((key, row), (row, row), (at, at))]
-        states = np.concatenate((np.where(repeated[new], BY_ITSELF, state[new]), np.full(known.sum(), KNOWN)))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, states)], ["key", "row", "at", "state"])
 
-    for batch in batches:
-        for row, text, parts in zip(*(batch.column(i) for i in range(3))):
-            data, row = np.frombuffer(text.as_py().encode(), np.uint8), row.as_py()
-            for part in parts.as_py():
-                first, last = part["first"], part["last"]
-                key = Hashes(data[first : last + LENGTH]).windows(LENGTH).view(np.int64)
-                held.append((key, np.full(len(key), row), np.arange(first, last + 1), np.full(len(key), ASKS if part["alone"] else BY_ITSELF)))
-        if sum(len(h[0]) for h in held) >= WINDOWS:
-            yield block()
-            held = []
-    if held:
-        yield block()
-
-
-def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by hash, the places whose hash isn't the only one of its kind."""
+    def block(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        state, row, at, key = (np.concatenate(c) for c in zip(*held))
+        _, first, group, size = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+        repeated = size[group] > 1
+        known, sent = repeated & (state == ASKS), np.sort(first)
+        state = np.where(repeated, BY_ITSELF, state)
+        columns = [np.concatenate((c[sent], d[known])) for c, d in ((row, row), (at, at), (key, row))]
+        states = np.concatenate((state[sent], np.full(known.sum(), KNOWN)))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (states, *columns)], ["state", "row", "at", "key"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for row, text, parts in zip(*(batch.column(i) for i in range(3))):
+                data, row = np.frombuffer(text.as_py().encode(), np.uint8), row.as_py()
+                for part in parts.as_py():
+                    key, at = hashes_of(data, part)
+                    held.append((np.full(len(key), ASKS if part["alone"] else BY_ITSELF), np.full(len(key), row), at, key.view(np.int64)))
+                    size += len(key)
+            if size >= BLOCK:
+                yield block(held)
+                held, size = [], 0
+        if size:
+            yield block(held)
+
+    return run
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by hash, the places that ask and whose hash isn't the only one of its kind."""
     key_before, asked = None, None
     for batch in batches:
-        key, row, at, state = (batch.column(i).to_numpy() for i in range(4))
+        state, row, at, key = (batch.column(i).to_numpy() for i in range(4))
         done = state == KNOWN
         out = [np.column_stack((row[done], at[done]))]
         key, row, at, state = key[~done], row[~done], at[~done], state[~done]
@@ -233,19 +266,30 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = stored(_anchored(docs), "repeats")
     places = rows.select("row", F.explode("anchors").alias("a")).select("row", "a.*")
-    stretches = stored(
-        places.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct("row", "first", "last")).alias("one")),
-        "repeats",
-    )
+    stretches = places.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct("row", "first", "last", "place")).alias("one"))
     differing = stretches.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
-    compared = stretches.join(differing.select("anchor"), "anchor").groupBy("one.row").agg(
-        F.collect_list(F.struct("one.first", "one.last", (F.col("times") == 1).alias("alone"))).alias("parts")
+    notable = stored(
+        stretches.join(differing.select("anchor", F.lit(True).alias("differs")), "anchor", "left").where("times > 1 or differs"), "repeats"
+    )
+    compared = notable.where("differs").select("one.*", (F.col("times") == 1).alias("alone"))
+    meet = lambda hashed: hashed.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated, "row long, at long")
+    asked = compared.withColumn("alone", F.lit(True)).groupBy("row").agg(F.collect_list(F.struct("first", "last", "place", "alone")).alias("parts"))
+    contexts = meet(_with_text(docs, rows, asked).mapInArrow(_hashed(_context_hashes), HASHED)).distinct()
+    shared = contexts.groupBy("row", F.floor(F.col("at") / (2 * STEPS)).alias("place")).agg(
+        F.collect_list(F.pmod("at", F.lit(2 * STEPS))).alias("shared")
+    )
+    limited = compared.join(shared, ["row", "place"]).groupBy("row").agg(
+        F.collect_list(F.struct("first", "last", "place", "alone", "shared")).alias("parts")
+    )
+    single = meet(_with_text(docs, rows, limited).mapInArrow(_hashed(_string_hashes), HASHED))
+    whole = places.join(notable.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"])
+    by_stretch = whole.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
+    by_string = single.groupBy("row").agg(F.collect_list("at").alias("strings"))
+    none = F.array().cast("array<struct<first: bigint, last: bigint>>")
+    strings = F.transform("strings", lambda at: F.struct(at.alias("first"), at.alias("last")))
+    covered = by_stretch.join(by_string, "row", "full").select(
+        "row", F.concat(F.coalesce("stretches", none), F.coalesce(strings, none)).alias("parts")
     )
-    strings = _with_text(docs, rows, compared).mapInArrow(_strings, "key long, row long, at long, state long")
-    single = strings.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_strings, "row long, at long")
-    whole = places.join(stretches.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"])
-    found = whole.select("row", "first", "last").unionByName(single.select("row", F.col("at").alias("first"), F.col("at").alias("last")))
-    covered = found.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
     changed = _with_text(docs, rows, covered).mapInArrow(
         _without, "row long, removed array<struct<start: bigint, end: bigint>>, kept_sha256 string"
     ).dropDuplicates(["row"])
