@@ -30,13 +30,14 @@ def staging_columns(entity: Entity) -> list[str]:
 
 def staging_load(spark: SparkSession, stage_root: str, area_root: str, entity: Entity, load_ts: str,
                  force: bool = False, on_error: str = "continue", prefix: str | None = None,
-                 pattern: str | None = None, visible_at: str | None = None) -> StagingArea:
+                 pattern: str | None = None, visible_at: str | None = None,
+                 csv_options: dict | None = None) -> StagingArea:
     """Load the entity's staged files not loaded before; returns the staging area."""
     area = StagingArea(spark, area_root, entity)
     listing = list_stage(spark, stage_root, checksum=False)
     candidates = select_files(listing, prefix=prefix or entity_prefix(entity), pattern=pattern,
                               visible_at=visible_at)
-    area.load(stage_root, candidates, load_ts, force=force, on_error=on_error)
+    area.load(stage_root, candidates, load_ts, force=force, on_error=on_error, csv_options=csv_options)
     return area
 
 

@@ -25,13 +25,21 @@ from tierline.operators.joins import broadcast_if_small
 from tierline.operators.staging import type_lines
 from tierline.session import FileSystem
 
+# An empty field is NULL and a quoted empty field is empty text.  Spark tells them
+# apart only if the text that stands for NULL is not itself empty.
+NULL_FIELD = "\u0001NULL\u0001"
+
+# With multiLine a quoted field may hold line breaks, and a file is read by one
+# task.  Loads of large plain files without such fields can pass multiLine=false.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "nullValue": NULL_FIELD,
+    "emptyValue": "",
     "mode": "PERMISSIVE",
-    "multiLine": "false",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -266,9 +274,11 @@ class StagingArea:
         return candidates.join(seen, ["name", "size", "last_modified"], "left_anti")
 
     def load(self, stage_root: str, candidates: DataFrame, load_ts, force: bool = False,
-             on_error: str = "continue") -> LoadResult:
+             on_error: str = "continue", csv_options: dict | None = None) -> LoadResult:
         """Load candidate files once.
 
+        ``csv_options`` (Spark's names, such as sep, quote or header) describe files
+        in another format than ``CSV_OPTIONS``.
         on_error: 'continue' sets failing lines aside; 'skip_file' sets whole files
         with any failing line aside; 'abort' appends nothing when any line fails.
         """
@@ -280,7 +290,7 @@ class StagingArea:
         load_id = self.next_load_id()
         if not names:
             return LoadResult(load_id, [], None, "NOTHING_TO_LOAD")
-        raw = read_csv_lines(self.spark, stage_root, names, self.entity.field_names,
+        raw = read_csv_lines(self.spark, stage_root, names, self.entity.field_names, csv_options,
                              sizes=[r.size for r in listed])
         typed = type_lines(raw, self.entity, load_ts, keep=("file_mtime",)).withColumnRenamed(
             "file_mtime", "landed_at")

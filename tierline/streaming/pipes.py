@@ -41,7 +41,7 @@ def _number_lines(batch: DataFrame, fields: list[str], root_uri: str) -> DataFra
 
 def csv_pipe(spark: SparkSession, stage_root: str, glob: str, entity: Entity, output_root: str,
              checkpoint: str, trigger: str = "available_now", interval: str = "2 seconds",
-             max_files_per_trigger: int | None = None):
+             max_files_per_trigger: int = 1000):
     """Start a pipe loading new CSV files matching ``glob`` under ``stage_root`` into staging.
 
     Output: ``output_root/rows/batch=<id>`` (typed lines with audit and lineage
@@ -52,9 +52,7 @@ def csv_pipe(spark: SparkSession, stage_root: str, glob: str, entity: Entity, ou
 
     root_uri = qualified(spark, stage_root)
     schema = ", ".join(f"`{f}` string" for f in entity.field_names)
-    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS).option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(f"{root_uri}/{glob}").select(
         *entity.field_names,
         F.col("_metadata.file_path").alias("_path"),
