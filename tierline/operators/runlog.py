@@ -37,11 +37,10 @@ def failed_in_window(runs: DataFrame, as_of: Column, hours: int) -> DataFrame:
 
 
 def first_delivery_order() -> Column:
-    """Greatest wins: earliest recorded_at, then the most complete row (NULL lowest)."""
+    """Greatest wins: earliest recorded_at, then the other columns in turn (NULL lowest)."""
     return F.struct(
-        (F.lit(0) - F.unix_micros(F.col("recorded_at"))), F.col("completed_time"), F.col("query_start_time"),
-        F.col("error_code"), F.col("error_message"), F.col("name"), F.col("database_name"),
-        F.col("schema_name"), F.col("state"), F.col("scheduled_time"),
+        (F.lit(0) - F.unix_micros(F.col("recorded_at"))), "database_name", "schema_name", "name", "error_code",
+        "error_message", "scheduled_time", "query_start_time", "completed_time", "state",
     )
 
 
@@ -191,9 +190,8 @@ def final_state_order() -> Column:
     deterministic.
     """
     return F.struct(
-        F.col("recorded_at"), (F.col("state") != "EXECUTING"), F.col("completed_time"),
-        F.col("query_start_time"), F.col("scheduled_time"), F.col("state"), F.col("error_code"),
-        F.col("error_message"), F.col("name"), F.col("database_name"), F.col("schema_name"),
+        "recorded_at", ~F.col("state").eqNullSafe("EXECUTING"), "completed_time", "database_name", "schema_name",
+        "name", "state", "error_code", "error_message", "scheduled_time", "query_start_time",
     )
 
 
@@ -208,11 +206,21 @@ def final_states(runs: DataFrame) -> DataFrame:
     )
 
 
-def hourly_failures(runs: DataFrame, late_hours: int = 2) -> DataFrame:
-    """Failed runs per UTC hour of scheduled_time and task, ignoring rows recorded too late."""
-    win = F.window("scheduled_time", "1 hour")
-    counted = runs.filter(F.col("state") == "FAILED").withColumn("w", win).filter(
+def timely_failures(runs: DataFrame, late_hours: int = 2) -> DataFrame:
+    """Failed runs with their UTC hour of scheduled_time, leaving out rows recorded too late."""
+    timely = runs.filter(F.col("state") == "FAILED").withColumn("w", F.window("scheduled_time", "1 hour")).filter(
         F.col("recorded_at") <= F.col("w.end") + F.expr(f"INTERVAL {late_hours} HOURS")
     )
-    return counted.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "name").agg(F.count_distinct("run_id").alias("failed_runs"))
+    return timely.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "name",
+                         "run_id").distinct()
+
+
+def per_hour_and_task(failures: DataFrame) -> DataFrame:
+    """Distinct runs of ``timely_failures`` per hour and task."""
+    return failures.groupBy("window_start", "window_end", "name").agg(
+        F.count_distinct("run_id").alias("failed_runs")).filter("failed_runs > 0")
+
+
+def hourly_failures(runs: DataFrame, late_hours: int = 2) -> DataFrame:
+    """Failed runs per UTC hour of scheduled_time and task, ignoring rows recorded too late."""
+    return per_hour_and_task(timely_failures(runs, late_hours))

@@ -51,10 +51,10 @@ SELECT run_id, database_name, schema_name, name, state, error_code, error_messag
 FROM (
   SELECT *, row_number() OVER (
       PARTITION BY run_id
-      ORDER BY recorded_at DESC, (state <> 'EXECUTING') DESC, completed_time DESC NULLS LAST,
-               query_start_time DESC NULLS LAST, scheduled_time DESC NULLS LAST, state DESC NULLS LAST,
-               error_code DESC NULLS LAST, error_message DESC NULLS LAST, name DESC NULLS LAST,
-               database_name DESC NULLS LAST, schema_name DESC NULLS LAST) AS rn
+      ORDER BY recorded_at DESC NULLS LAST, (state IS DISTINCT FROM 'EXECUTING') DESC,
+               completed_time DESC NULLS LAST, database_name DESC NULLS LAST, schema_name DESC NULLS LAST,
+               name DESC NULLS LAST, state DESC NULLS LAST, error_code DESC NULLS LAST, error_message DESC NULLS LAST,
+               scheduled_time DESC NULLS LAST, query_start_time DESC NULLS LAST) AS rn
   FROM task_runs)
 WHERE rn = 1
 """
@@ -80,9 +80,10 @@ SELECT run_id, database_name, schema_name, name, state AS status_message, error_
        timezone('Asia/Kolkata', completed_time) AS completed_time,
        'HRW_ACCOUNT' AS account
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY recorded_at, completed_time DESC NULLS LAST, query_start_time DESC NULLS LAST,
-                                       error_code DESC NULLS LAST, error_message DESC NULLS LAST, name DESC NULLS LAST,
-                                       database_name DESC NULLS LAST, schema_name DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY recorded_at, database_name DESC NULLS LAST, schema_name DESC NULLS LAST,
+                                       name DESC NULLS LAST, error_code DESC NULLS LAST, error_message DESC NULLS LAST,
+                                       scheduled_time DESC NULLS LAST, query_start_time DESC NULLS LAST,
+                                       completed_time DESC NULLS LAST) AS rn
   FROM task_runs
   WHERE state = 'FAILED'
     AND scheduled_time BETWEEN TIMESTAMPTZ '2026-03-10 00:00:00+00' - INTERVAL 84 HOUR

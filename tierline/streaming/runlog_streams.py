@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.operators.runlog import RUN_COLUMNS, final_state_order, final_states, first_deliveries
+from tierline.operators.runlog import RUN_COLUMNS, final_states, first_deliveries, per_hour_and_task, timely_failures
+from tierline.session import FileSystem
 from tierline.sources.tables import VersionedTable
 
 RUN_SCHEMA = (
@@ -30,8 +31,8 @@ def run_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
     return reader.parquet(source)
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, trigger: str, interval: str, mode: str = "append"):
-    writer = stream.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, fn, checkpoint: str, trigger: str, interval: str):
+    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(
         processingTime=interval)
     return writer.start()
@@ -53,15 +54,9 @@ def failure_alert_stream(spark: SparkSession, source: str, alerts_root: str, che
         )
         firsts = first_deliveries(eligible)
         spark_ = batch.sparkSession
-        earlier = _earlier_batches(spark_, alerts_root, batch_id)
-        if earlier is not None:
-            # Rows arrive in recorded order and alert only within the lookback of
-            # their schedule, so a run alerted earlier can only collide when it was
-            # scheduled no earlier than this batch's oldest eligible schedule.
-            oldest = firsts.agg(F.min("scheduled_time")).first()[0]
-            if oldest is not None:
-                recent = earlier.filter(F.col("scheduled_time") >= F.lit(oldest)).select("run_id")
-                firsts = firsts.join(recent, "run_id", "left_anti")
+        if FileSystem(spark_, alerts_root).list_dirs(alerts_root):
+            alerted = spark_.read.schema("run_id bigint, batch bigint").parquet(alerts_root)
+            firsts = firsts.join(alerted.filter(F.col("batch") < batch_id).select("run_id"), "run_id", "left_anti")
         firsts.select(*[F.col("recorded_at").alias("alerted_at") if c == "alerted_at" else c
                         for c in ALERT_COLUMNS]).write.mode("overwrite").parquet(
             f"{alerts_root}/batch={batch_id}")
@@ -69,65 +64,65 @@ def failure_alert_stream(spark: SparkSession, source: str, alerts_root: str, che
     return _start(run_stream(spark, source, max_files_per_trigger), alert_batch, checkpoint, trigger, interval)
 
 
-def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    from tierline.session import FileSystem
-
-    fs = FileSystem(spark, root)
-    done = [d for d in fs.list_dirs(root) if d.startswith("batch=") and int(d.split("=")[1]) < batch_id]
-    if not done:
-        return None
-    return spark.read.parquet(*[f"{root}/{d}" for d in done])
-
-
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    from tierline.session import FileSystem
-
-    if not FileSystem(spark, root).list_dirs(root):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(root).drop("batch")
+FAILURE_SCHEMA = "window_start timestamp, window_end timestamp, name string, run_id bigint, day int"
+HOUR_SCHEMA = "window_start timestamp, window_end timestamp, name string, failed_runs bigint"
+HOUR_MICROS = 3_600_000_000
 
 
 def hourly_failure_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str,
                           late_hours: int = 2, trigger: str = "available_now", interval: str = "5 seconds",
                           max_files_per_trigger: int | None = None):
-    """Failed runs per UTC hour of scheduled_time and task, rows recorded too late ignored.
-
-    Rows recorded more than ``late_hours`` after their window's end are dropped
-    by a filter on the row itself, so counting does not depend on batching.  A
-    watermark on scheduled_time bounds the state; since rows arrive in recorded
-    order and a counted row is recorded at most ``late_hours`` + 1 hour after
-    it was scheduled, a delay of that size never drops a counted row.  Each
-    batch writes the windows it updated; the latest write of a window is its count.
+    """Failed runs per UTC hour of scheduled_time and task, each hour written once, when it is final.
+
+    A row counts if it was recorded at most ``late_hours`` after its hour's end.
+    Rows arrive in recorded order, so an hour is final once a row recorded later
+    than that has arrived.  Every batch adds its failures to
+    ``output_root/failures`` and writes the hours that became final with it to
+    ``output_root/hours/batch=<id>``.  A batch that is replayed adds the same
+    failures again, which changes no count of distinct runs.
     """
-    delay = f"{late_hours + 1} hours"
-    win = F.window("scheduled_time", "1 hour")
-    counted = (
-        run_stream(spark, source, max_files_per_trigger)
-        .filter(F.col("state") == "FAILED")
-        .withWatermark("scheduled_time", delay)
-        .withColumn("w", win)
-        .filter(F.col("recorded_at") <= F.col("w.end") + F.expr(f"INTERVAL {late_hours} HOURS"))
-        .dropDuplicates(["run_id", "name", "scheduled_time"])
-        .groupBy(win.alias("w"), "name")
-        .agg(F.count(F.lit(1)).alias("failed_runs"))
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "name", "failed_runs",
-            F.lit(batch_id).alias("updated_in"),
-        ).write.mode("overwrite").parquet(f"{output_root}/batch={batch_id}")
-
-    return _start(counted, write_batch, checkpoint, trigger, interval, mode="update")
-
-
-def hourly_failure_result(spark: SparkSession, output_root: str) -> DataFrame:
-    """Latest count of every (window, task) written by ``hourly_failure_stream``."""
-    rows = read_batches(spark, output_root, "window_start timestamp, window_end timestamp, name string, "
-                                            "failed_runs bigint, updated_in int")
-    return rows.groupBy("window_start", "name").agg(
-        F.max_by(F.struct("window_end", "failed_runs"), "updated_in").alias("_l")
-    ).select("window_start", "_l.window_end", "name", "_l.failed_runs").filter(F.col("failed_runs") >= 1)
+    late = late_hours * HOUR_MICROS
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        day = F.floor(F.unix_seconds("window_start") / 86400).cast("int")
+        timely_failures(batch, late_hours).withColumn("day", day).write.mode("append").partitionBy("day").parquet(
+            f"{output_root}/failures")
+        before = _newest_record(session, output_root, batch_id)
+        newest = batch.agg(F.unix_micros(F.greatest(F.max("recorded_at"), F.timestamp_micros(F.lit(before)))).alias("at"))
+        newest.write.mode("overwrite").parquet(f"{output_root}/newest/batch={batch_id}")
+        now = _newest_record(session, output_root, batch_id + 1)
+        final = _failures(session, output_root, late, before).filter(F.unix_micros("window_end") + late < F.lit(now))
+        per_hour_and_task(final).write.mode("overwrite").parquet(f"{output_root}/hours/batch={batch_id}")
+
+    return _start(run_stream(spark, source, max_files_per_trigger), count_batch, checkpoint, trigger, interval)
+
+
+def _newest_record(spark: SparkSession, output_root: str, batch_id: int) -> int | None:
+    """The latest recorded_at, in microseconds, that the batches before ``batch_id`` have seen."""
+    done = [int(d.split("=")[1]) for d in FileSystem(spark, output_root).list_dirs(f"{output_root}/newest")]
+    last = max((d for d in done if d < batch_id), default=None)
+    return None if last is None else spark.read.schema("at bigint").parquet(f"{output_root}/newest/batch={last}").first()[0]
+
+
+def _failures(spark: SparkSession, output_root: str, late: int, open_at: int | None) -> DataFrame:
+    """Stored failures of the hours that were still open when ``open_at`` was the latest record."""
+    rows = spark.read.schema(FAILURE_SCHEMA).parquet(f"{output_root}/failures")
+    if open_at is None:
+        return rows
+    first_day = (open_at - late - HOUR_MICROS) // (24 * HOUR_MICROS)
+    return rows.filter((F.col("day") >= first_day) & (F.unix_micros("window_end") + late >= open_at))
+
+
+def hourly_failure_result(spark: SparkSession, output_root: str, late_hours: int = 2) -> DataFrame:
+    """All hours of a stream that has ended: those written as final and those that were still open."""
+    newest = _newest_record(spark, output_root, 1 << 62)
+    still_open = per_hour_and_task(_failures(spark, output_root, late_hours * HOUR_MICROS, newest))
+    columns = ["window_start", "window_end", "name", "failed_runs"]
+    if newest is None:
+        return still_open.select(columns)
+    final = spark.read.schema(HOUR_SCHEMA).parquet(f"{output_root}/hours/*")
+    return final.select(columns).unionByName(still_open.select(columns))
 
 
 def run_state_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str,
@@ -135,36 +130,23 @@ def run_state_stream(spark: SparkSession, source: str, state_root: str, checkpoi
                      max_files_per_trigger: int | None = None, compact_every: int = 20):
     """Upsert each run's latest state into a run state table.
 
-    Spark's state store keeps the winning row per run (a maximum over
-    recorded_at, final state and completed time, which does not depend on
-    arrival order), so each micro-batch emits only the runs it changed.  Those
-    rows are written under ``state_root/changes/batch=<id>``; every
-    ``compact_every`` batches the changes are folded into a new published
-    snapshot.  ``run_state_table`` reads the snapshot plus later changes.
-    Per-batch work is proportional to the batch, not to the whole table.
+    Each micro-batch writes the latest row of every run in it under
+    ``state_root/changes/batch=<id>``; every ``compact_every`` batches the changes
+    are folded into a new published snapshot.  ``run_state_table`` reads the
+    snapshot plus later changes and keeps each run's latest row, whatever order
+    the rows arrived in.  Work per batch is in proportion to the batch.
     """
-    rest = [c for c in RUN_COLUMNS if c != "run_id"]
-    order = final_state_order()
-    latest = (
-        run_stream(spark, source, max_files_per_trigger)
-        .groupBy("run_id")
-        .agg(F.max_by(F.struct(*rest), order).alias("_r"))
-        .select("run_id", "_r.*")
-    )
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_root}/changes/batch={batch_id}")
+        final_states(batch).write.mode("overwrite").parquet(f"{state_root}/changes/batch={batch_id}")
         if (batch_id + 1) % compact_every == 0:
             compact_run_state(batch.sparkSession, state_root, batch_id)
 
-    return _start(latest, upsert, checkpoint, trigger, interval, mode="update")
+    return _start(run_stream(spark, source, max_files_per_trigger), upsert, checkpoint, trigger, interval)
 
 
 def _state_parts(spark: SparkSession, state_root: str, upto: int | None = None):
     snapshots = VersionedTable(spark, f"{state_root}/snapshots")
     snap = snapshots.latest()
-    from tierline.session import FileSystem
-
     batches = sorted(int(d.split("=")[1]) for d in FileSystem(spark, state_root).list_dirs(
         f"{state_root}/changes") if d.startswith("batch="))
     after = int(snap) if snap is not None else -1
@@ -199,9 +181,10 @@ FAILURE_ALERTS_SQL = """
 SELECT run_id, name, database_name, schema_name, error_code, error_message, scheduled_time,
        recorded_at AS alerted_at
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY recorded_at, completed_time DESC NULLS LAST, query_start_time DESC NULLS LAST,
-                                       error_code DESC NULLS LAST, error_message DESC NULLS LAST, name DESC NULLS LAST,
-                                       database_name DESC NULLS LAST, schema_name DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY recorded_at, database_name DESC NULLS LAST, schema_name DESC NULLS LAST,
+                                       name DESC NULLS LAST, error_code DESC NULLS LAST, error_message DESC NULLS LAST,
+                                       scheduled_time DESC NULLS LAST, query_start_time DESC NULLS LAST,
+                                       completed_time DESC NULLS LAST) AS rn
   FROM task_runs
   WHERE state = 'FAILED' AND recorded_at <= scheduled_time + INTERVAL 72 HOUR)
 WHERE rn = 1
