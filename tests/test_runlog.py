@@ -10,6 +10,8 @@ CASES = [
     (J.task_history_lookup, J.HISTORY_LOOKUP_SQL),
     (J.task_failure_report, J.FAILURE_REPORT_SQL),
     (J.alert_history, J.ALERT_HISTORY_SQL),
+    (J.alert_history_by_name, J.ALERT_HISTORY_BY_NAME_SQL),
+    (J.task_outages, J.OUTAGES_SQL),
 ]
 
 

@@ -132,50 +132,62 @@ def history_lookup(runs: DataFrame, start: Column, name: str | None = None,
 
 
 def alert_evaluations(spark: SparkSession, runs: DataFrame, start: str, end: str,
-                      every_minutes: int = 10, lookback_hours: int = 72) -> DataFrame:
+                      every_minutes: int = 10, lookback_hours: int = 72, per_task: bool = False) -> DataFrame:
     """The failure alert evaluated at every tick from ``start`` to ``end``, newest first.
 
+    With ``per_task`` there is also one alert for each task name, which watches
+    only the runs of that name.
+
     A failed run counts at tick t when one of its FAILED rows was recorded by t
     and t - lookback <= scheduled_time <= t.  Per run that is one interval of
     ticks, so each run adds +1 where its interval opens and -1 after it closes;
     a running sum over the tick grid gives the count.  Only one row per tick
-    ever meets in a single task.
+    and alert ever meets in a single task.
     """
     step = every_minutes * 60
     t0 = spark.range(1).select(F.unix_seconds(utc_instant(start))).first()[0]
     t1 = spark.range(1).select(F.unix_seconds(utc_instant(end))).first()[0]
     n_ticks = (t1 - t0) // step + 1
+    alerts = spark.range(1).select(F.lit(ALERT_NAME).alias("alert"))
+    watched = runs.withColumn("alert", F.lit(ALERT_NAME))
+    if per_task:
+        own = runs.filter("name IS NOT NULL").withColumn("alert", F.concat(F.lit(f"{ALERT_NAME}_"), "name"))
+        alerts = alerts.unionByName(own.select("alert").distinct())
+        watched = watched.unionByName(own)
     per_run = (
-        runs.filter(F.col("state") == "FAILED")
-        .groupBy("run_id", "scheduled_time")
+        watched.filter(F.col("state") == "FAILED")
+        .groupBy("alert", "run_id", "scheduled_time")
         .agg(F.min("recorded_at").alias("first_recorded"))
         .select(
+            "alert",
             (F.unix_micros(F.greatest("first_recorded", "scheduled_time")) / 1_000_000).alias("lo"),
             (F.unix_micros("scheduled_time") / 1_000_000 + lookback_hours * 3600).alias("hi"),
         )
         .select(
+            "alert",
             F.greatest(F.ceil((F.col("lo") - t0) / step), F.lit(0)).cast("long").alias("k_lo"),
             F.least(F.floor((F.col("hi") - t0) / step), F.lit(n_ticks - 1)).cast("long").alias("k_hi"),
         )
         .filter(F.col("k_lo") <= F.col("k_hi"))
     )
     deltas = (
-        per_run.select(F.explode(F.array(
+        per_run.select("alert", F.explode(F.array(
             F.struct(F.col("k_lo").alias("k"), F.lit(1).alias("d")),
             F.struct((F.col("k_hi") + 1).alias("k"), F.lit(-1).alias("d")),
         )).alias("e"))
-        .select("e.*")
-        .groupBy("k").agg(F.sum("d").alias("d"))
+        .select("alert", "e.*")
+        .groupBy("alert", "k").agg(F.sum("d").alias("d"))
     )
-    grid = spark.range(n_ticks).withColumnRenamed("id", "k").join(deltas, "k", "left")
+    ticks = alerts.select("alert", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_ticks - 1).cast("long"))).alias("k"))
+    grid = ticks.join(deltas, ["alert", "k"], "left")
     running = F.sum(F.coalesce(F.col("d"), F.lit(0))).over(
-        Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("alert").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        grid.select("k", running.cast("long").alias("failures"))
+        grid.select("alert", "k", running.cast("long").alias("failures"))
         .select(
             F.timestamp_seconds(F.lit(t0) + F.col("k") * step).alias("scheduled_time"),
-            F.lit(ALERT_NAME).alias("name"),
+            F.col("alert").alias("name"),
             F.when(F.col("failures") > 0, "TRIGGERED").otherwise("CONDITION_FALSE").alias("state"),
             "failures",
         )
@@ -206,6 +218,26 @@ def final_states(runs: DataFrame) -> DataFrame:
     )
 
 
+def outages(states: DataFrame) -> DataFrame:
+    """Unbroken series of failed runs per task, each with the run that ended it.
+
+    ``states`` has one row per run.  A failed run and the success that follows
+    it have equally many successes of their task before them.
+    """
+    task = ["database_name", "schema_name", "name"]
+    before = Window.partitionBy(*task).orderBy("scheduled_time", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    failed, succeeded = F.col("state") == "FAILED", F.col("state") == "SUCCEEDED"
+    series = states.filter(failed | succeeded).withColumn("successes", F.count_if(succeeded).over(before))
+    return series.groupBy(*task, "successes").agg(
+        F.min(F.when(failed, F.struct("scheduled_time", "run_id"))).alias("first"),
+        F.count_if(failed).alias("failed_runs"),
+        F.max(F.when(succeeded, F.struct("run_id", "completed_time"))).alias("recovery"),
+    ).filter("failed_runs > 0").select(
+        F.col("first.run_id").alias("first_run_id"), *task, F.col("first.scheduled_time").alias("started_at"), "failed_runs",
+        F.col("recovery.run_id").alias("recovered_run_id"), F.col("recovery.completed_time").alias("recovered_at"),
+    )
+
+
 def timely_failures(runs: DataFrame, late_hours: int = 2) -> DataFrame:
     """Failed runs with their UTC hour of scheduled_time, leaving out rows recorded too late."""
     timely = runs.filter(F.col("state") == "FAILED").withColumn("w", F.window("scheduled_time", "1 hour")).filter(

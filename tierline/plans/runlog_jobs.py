@@ -38,6 +38,18 @@ def alert_history(spark, data_dir, start: str = "2026-02-20 00:00:00", end: str
     return R.alert_evaluations(spark, _runs(spark, data_dir), start, end)
 
 
+def alert_history_by_name(spark, data_dir, start: str = "2026-02-20 00:00:00", end: str = "2026-03-10 00:00:00",
+                          alert_name: str | None = None):
+    """Evaluations of the overall alert and of one alert per task, or of the one named."""
+    ticks = R.alert_evaluations(spark, _runs(spark, data_dir), start, end, per_task=True)
+    return ticks if alert_name is None else ticks.filter(ticks["name"] == alert_name)
+
+
+def task_outages(spark, data_dir):
+    """When each task was failing, for how many runs, and which run ended it."""
+    return R.outages(R.final_states(_runs(spark, data_dir)))
+
+
 def task_run_final_state(spark, data_dir):
     return R.final_states(_runs(spark, data_dir))
 
@@ -108,3 +120,42 @@ SELECT ticks.t AS scheduled_time, 'TASK_FAILURE_ALERT' AS name,
 FROM ticks LEFT JOIN hits USING (t)
 ORDER BY scheduled_time DESC
 """
+
+ALERT_HISTORY_BY_NAME_SQL = """
+WITH ticks AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-20 00:00:00+00',
+                                TIMESTAMPTZ '2026-03-10 00:00:00+00', INTERVAL 10 MINUTE)) AS t),
+watched AS (
+  SELECT 'TASK_FAILURE_ALERT' AS alert, * FROM task_runs
+  UNION ALL SELECT 'TASK_FAILURE_ALERT_' || name, * FROM task_runs WHERE name IS NOT NULL),
+hits AS (
+  SELECT alert, t, count(DISTINCT run_id) AS failures
+  FROM ticks JOIN watched w
+    ON w.recorded_at <= t AND w.scheduled_time <= t AND w.scheduled_time >= t - INTERVAL 72 HOUR
+  WHERE state = 'FAILED'
+  GROUP BY ALL)
+SELECT t AS scheduled_time, alert AS name,
+       CASE WHEN failures > 0 THEN 'TRIGGERED' ELSE 'CONDITION_FALSE' END AS state, coalesce(failures, 0) AS failures
+FROM (SELECT DISTINCT alert FROM watched) CROSS JOIN ticks LEFT JOIN hits USING (alert, t)
+ORDER BY t DESC
+"""
+
+OUTAGES_SQL = f"""
+WITH runs AS (
+  SELECT *, row_number() OVER (PARTITION BY database_name, schema_name, name
+                               ORDER BY scheduled_time NULLS FIRST, run_id) AS place,
+         row_number() OVER (PARTITION BY database_name, schema_name, name, state
+                            ORDER BY scheduled_time NULLS FIRST, run_id) AS place_in_state
+  FROM ({FINAL_STATE_SQL}) WHERE state IN ('FAILED', 'SUCCEEDED')),
+series AS (
+  SELECT database_name, schema_name, name, min(place) AS first, max(place) AS last
+  FROM runs WHERE state = 'FAILED'
+  GROUP BY database_name, schema_name, name, place - place_in_state)
+SELECT f.run_id AS first_run_id, f.database_name, f.schema_name, f.name, f.scheduled_time AS started_at,
+       last - first + 1 AS failed_runs, n.run_id AS recovered_run_id, n.completed_time AS recovered_at
+FROM series s
+JOIN runs f ON f.place = s.first AND f.name IS NOT DISTINCT FROM s.name
+  AND f.schema_name IS NOT DISTINCT FROM s.schema_name AND f.database_name IS NOT DISTINCT FROM s.database_name
+LEFT JOIN runs n ON n.place = s.last + 1 AND n.name IS NOT DISTINCT FROM s.name
+  AND n.schema_name IS NOT DISTINCT FROM s.schema_name AND n.database_name IS NOT DISTINCT FROM s.database_name
+"""
