@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from tierline.entities import LOCATIONS
+from tierline.plans.hr_loads import staged_text
 from tierline.sources.export import read_unloaded, unload_csv
 from tierline.sources.stage import StagingArea, list_stage, read_csv_lines
 from tierline.streaming.pipes import csv_pipe
@@ -46,11 +47,13 @@ def test_staged_text_loads_exactly(spark):
 
 
 def test_another_file_format(spark):
-    root = _stage("1000|'a|b'||Rome||IT\n")
+    root = _stage("Locations|||||\nid|street|code|city|state|country\n1000|'a|''b'||Rome||IT\n")
     area = StagingArea(spark, f"{root}/area", LOCATIONS)
-    options = {"sep": "|", "quote": "'", "header": "false"}
-    area.load(f"{root}/in", list_stage(spark, f"{root}/in"), "2026-03-09 00:00:00", csv_options=options)
-    assert _rows(area.rows()) == [(1, 1000, "a|b", None, "Rome", None, "IT")]
+    options = {"sep": "|", "quote": "'"}
+    area.load(f"{root}/in", list_stage(spark, f"{root}/in"), "2026-03-09 00:00:00", csv_options=options, header_lines=2)
+    assert _rows(area.rows()) == [(1, 1000, "a|'b", None, "Rome", None, "IT")]
+    text = staged_text(area, f"{root}/in", options, header_lines=2).first()
+    assert (text.src_row, text.fields) == (1, ["1000", "a|'b", None, "Rome", None, "IT"])
 
 
 def test_piped_text_loads_exactly(spark):

@@ -31,13 +31,14 @@ def staging_columns(entity: Entity) -> list[str]:
 def staging_load(spark: SparkSession, stage_root: str, area_root: str, entity: Entity, load_ts: str,
                  force: bool = False, on_error: str = "continue", prefix: str | None = None,
                  pattern: str | None = None, visible_at: str | None = None,
-                 csv_options: dict | None = None) -> StagingArea:
+                 csv_options: dict | None = None, header_lines: int = 1) -> StagingArea:
     """Load the entity's staged files not loaded before; returns the staging area."""
     area = StagingArea(spark, area_root, entity)
     listing = list_stage(spark, stage_root, checksum=False)
     candidates = select_files(listing, prefix=prefix or entity_prefix(entity), pattern=pattern,
                               visible_at=visible_at)
-    area.load(stage_root, candidates, load_ts, force=force, on_error=on_error, csv_options=csv_options)
+    area.load(stage_root, candidates, load_ts, force=force, on_error=on_error, csv_options=csv_options,
+              header_lines=header_lines)
     return area
 
 
@@ -45,6 +46,15 @@ def staged_table(area: StagingArea) -> DataFrame:
     return area.rows().select(*staging_columns(area.entity))
 
 
+def staged_text(area: StagingArea, stage_root: str, csv_options: dict | None = None,
+                header_lines: int = 1) -> DataFrame:
+    """The lines of a staging area as their files give them: feed, src_file, src_row and the fields' raw text."""
+    names = [r.file for r in area.ledger().select("file").distinct().collect()]
+    raw = read_csv_lines(area.spark, stage_root, names, area.entity.field_names, csv_options, header_lines=header_lines)
+    return raw.join(area.rows().select("src_file", "src_row"), ["src_file", "src_row"], "left_semi").select(
+        F.lit(area.entity.feed).alias("feed"), "src_file", "src_row", F.array(*area.entity.field_names).alias("fields"))
+
+
 def load_all_entities(spark: SparkSession, stage_root: str, area_root: str, load_ts: str) -> dict:
     """Load every entity's pending files; one staging area per entity under ``area_root``."""
     return {e.name: staging_load(spark, stage_root, f"{area_root}/{e.staging_table}", e, load_ts)

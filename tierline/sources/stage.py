@@ -97,10 +97,15 @@ def select_files(listing: DataFrame, prefix: str | None = None, pattern: str | N
 
 def scan_csv(spark: SparkSession, root: str, names: list[str], fields: list[str],
              options: dict | None = None) -> DataFrame:
-    """The raw scan of the named CSV files, each line tagged with its split and a scan id."""
+    """The raw scan of the named CSV files, each line tagged with its split and a scan id.
+
+    ``options`` replace those of ``CSV_OPTIONS``; quotes in a field are doubled
+    unless they name another escape.
+    """
     root_uri = qualified(spark, root)
     schema = ", ".join(f"`{f}` string" for f in fields)
-    opts = dict(CSV_OPTIONS, **(options or {}))
+    given = options or {}
+    opts = {**CSV_OPTIONS, "escape": given.get("quote", CSV_OPTIONS["escape"]), **given}
     return (
         spark.read.schema(schema).options(**opts).csv([f"{root_uri}/{n}" for n in names])
         .select(
@@ -164,9 +169,10 @@ def number_lines(scan: DataFrame, root_uri: str, fields: list[str], max_splits:
 
 
 def read_csv_lines(spark: SparkSession, root: str, names: list[str], fields: list[str],
-                   options: dict | None = None, sizes: list[int] | None = None) -> DataFrame:
+                   options: dict | None = None, sizes: list[int] | None = None, header_lines: int = 1) -> DataFrame:
     """Raw text lines of the named CSV files with src_file, src_row, size and mtime.
 
+    ``header_lines`` lines at the top of each file are left out and not counted.
     ``sizes`` (bytes per file, when known from a listing) bound the number of
     splits without an extra pass over the files.
     """
@@ -175,7 +181,11 @@ def read_csv_lines(spark: SparkSession, root: str, names: list[str], fields: lis
         return spark.createDataFrame([], schema + ", src_file string, src_row bigint, "
                                      "file_size bigint, file_mtime timestamp")
     bound = split_bound(spark, sizes) if sizes is not None else None
-    return number_lines(scan_csv(spark, root, names, fields, options), qualified(spark, root), fields, bound)
+    options = {**(options or {}), "header": str(header_lines == 1).lower()}
+    lines = number_lines(scan_csv(spark, root, names, fields, options), qualified(spark, root), fields, bound)
+    if header_lines > 1:
+        lines = lines.filter(F.col("src_row") > header_lines).withColumn("src_row", F.col("src_row") - header_lines)
+    return lines
 
 
 @dataclass
@@ -274,11 +284,11 @@ class StagingArea:
         return candidates.join(seen, ["name", "size", "last_modified"], "left_anti")
 
     def load(self, stage_root: str, candidates: DataFrame, load_ts, force: bool = False,
-             on_error: str = "continue", csv_options: dict | None = None) -> LoadResult:
+             on_error: str = "continue", csv_options: dict | None = None, header_lines: int = 1) -> LoadResult:
         """Load candidate files once.
 
-        ``csv_options`` (Spark's names, such as sep, quote or header) describe files
-        in another format than ``CSV_OPTIONS``.
+        ``csv_options`` (Spark's names, such as sep or quote) and ``header_lines``
+        describe files in another format than ``CSV_OPTIONS`` with one header line.
         on_error: 'continue' sets failing lines aside; 'skip_file' sets whole files
         with any failing line aside; 'abort' appends nothing when any line fails.
         """
@@ -291,7 +301,7 @@ class StagingArea:
         if not names:
             return LoadResult(load_id, [], None, "NOTHING_TO_LOAD")
         raw = read_csv_lines(self.spark, stage_root, names, self.entity.field_names, csv_options,
-                             sizes=[r.size for r in listed])
+                             sizes=[r.size for r in listed], header_lines=header_lines)
         typed = type_lines(raw, self.entity, load_ts, keep=("file_mtime",)).withColumnRenamed(
             "file_mtime", "landed_at")
         failing = F.col("_failure").isNotNull()
