@@ -22,14 +22,22 @@ RESPONSE_SCHEMA = "attempts int, status int, body string, fetched_at timestamp"
 USER_FIELDS = ("id", "name", "email", "gender", "status")
 
 
-def http_fetcher(base_url: str, page_param: str = "page", timeout_s: float = 30.0):
-    """A fetcher issuing GET <base_url>?<page_param>=<page>."""
+def http_fetcher(base_url: str, page_param: str = "page", timeout_s: float = 30.0, pause_s: float = 1.0):
+    """A fetcher issuing GET <base_url>?<page_param>=<page>.
+
+    It waits before each repeated attempt, twice as long every time.  A timeout
+    or a lost connection is a failed attempt with status 0.
+    """
 
     def fetch(page: int, attempt: int):
         import datetime as dt
+        import http.client
+        import time
         import urllib.error
         import urllib.request
 
+        if attempt > 1:
+            time.sleep(pause_s * 2 ** (attempt - 2))
         url = f"{base_url}{'&' if '?' in base_url else '?'}{page_param}={page}"
         now = dt.datetime.now(dt.timezone.utc)
         try:
@@ -37,6 +45,8 @@ def http_fetcher(base_url: str, page_param: str = "page", timeout_s: float = 30.
                 return resp.status, resp.read().decode("utf-8"), now
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace"), now
+        except (OSError, http.client.HTTPException) as err:
+            return 0, str(err), now
 
     return fetch
 
