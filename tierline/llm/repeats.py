@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.tables import stored
@@ -39,7 +39,9 @@ PART = 128
 SEGMENT = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 20
-ANCHOR = pa.struct([(name, pa.int64()) for name in ("anchor", "stretch", "first", "last", "place")])
+ANCHOR = pa.struct([(name, pa.int64()) for name in ("anchor", "stretch", "at")])
+#: ``at`` holds the first string start of a stretch, and in so many bits each how far its last one and the anchor are from there.
+REACH_BITS = 9
 #: Contexts on either side of an anchor grow by this many bytes.
 STEP = 34
 STEPS = (LENGTH - PART) // STEP
@@ -91,7 +93,7 @@ def segments(size: int, length: int = LENGTH) -> Iterator[tuple[int, int]]:
 
 
 def anchors(data: np.ndarray, length: int = LENGTH, part: int = PART) -> tuple[np.ndarray, ...]:
-    """Anchor hash, stretch hash, first and last string start and anchor place for each run of strings with one anchor."""
+    """Anchor hash, stretch hash and packed places for each run of strings with one anchor."""
     found = []
     for start, end in segments(len(data), length):
         hashes = Hashes(data[start:end])
@@ -103,12 +105,20 @@ def anchors(data: np.ndarray, length: int = LENGTH, part: int = PART) -> tuple[n
         first, last = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(chosen)])) - 1
         at = chosen[first].astype(np.int64)
         stretch = hashes.at(first, last + length) ^ _mixed((at - first).astype(np.uint64))
-        found.append((own[at].view(np.int64), stretch.view(np.int64), first + start, last + start, at + start))
+        packed = (first + start) << 2 * REACH_BITS | (last - first) << REACH_BITS | (at - first)
+        found.append((own[at].view(np.int64), stretch.view(np.int64), packed))
     if not found:
         return tuple(np.empty(0, np.int64) for _ in ANCHOR)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _places(at: Column) -> list[Column]:
+    """First and last string start and anchor place from their packed form."""
+    first, reach = F.shiftright(at, 2 * REACH_BITS), F.lit((1 << REACH_BITS) - 1)
+    last, place = F.shiftright(at, REACH_BITS).bitwiseAND(reach), at.bitwiseAND(reach)
+    return [first.alias("first"), (first + last).alias("last"), (first + place).alias("place")]
+
+
 def _anchored(docs: DataFrame) -> DataFrame:
     """One row per document with its bytes' count and digest, its anchors, and a number of its own."""
 
@@ -135,7 +145,7 @@ def _anchored(docs: DataFrame) -> DataFrame:
         yield from run(TaskContext.get().partitionId(), (b for b in batches if b.num_rows))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    anchor = "struct<anchor: bigint, stretch: bigint, first: bigint, last: bigint, place: bigint>"
+    anchor = "struct<anchor: bigint, stretch: bigint, at: bigint>"
     return docs.select("doc_id", "text").mapInArrow(
         numbered, f"doc_id {kind}, row long, n_bytes long, sha256 string, mark long, anchors array<{anchor}>"
     )
@@ -266,12 +276,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = stored(_anchored(docs), "repeats")
     places = rows.select("row", F.explode("anchors").alias("a")).select("row", "a.*")
-    stretches = places.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct("row", "first", "last", "place")).alias("one"))
+    stretches = places.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct("row", "at")).alias("one"))
     differing = stretches.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
     notable = stored(
         stretches.join(differing.select("anchor", F.lit(True).alias("differs")), "anchor", "left").where("times > 1 or differs"), "repeats"
     )
-    compared = notable.where("differs").select("one.*", (F.col("times") == 1).alias("alone"))
+    compared = notable.where("differs").select("one.row", *_places(F.col("one.at")), (F.col("times") == 1).alias("alone"))
     meet = lambda hashed: hashed.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated, "row long, at long")
     asked = compared.withColumn("alone", F.lit(True)).groupBy("row").agg(F.collect_list(F.struct("first", "last", "place", "alone")).alias("parts"))
     contexts = meet(_with_text(docs, rows, asked).mapInArrow(_hashed(_context_hashes), HASHED)).distinct()
@@ -283,12 +293,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
     single = meet(_with_text(docs, rows, limited).mapInArrow(_hashed(_string_hashes), HASHED))
     whole = places.join(notable.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"])
-    by_stretch = whole.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
+    by_stretch = whole.groupBy("row").agg(F.collect_list("at").alias("stretches"))
     by_string = single.groupBy("row").agg(F.collect_list("at").alias("strings"))
     none = F.array().cast("array<struct<first: bigint, last: bigint>>")
+    stretches = F.transform("stretches", lambda at: F.struct(*_places(at)[:2]))
     strings = F.transform("strings", lambda at: F.struct(at.alias("first"), at.alias("last")))
     covered = by_stretch.join(by_string, "row", "full").select(
-        "row", F.concat(F.coalesce("stretches", none), F.coalesce(strings, none)).alias("parts")
+        "row", F.concat(F.coalesce(stretches, none), F.coalesce(strings, none)).alias("parts")
     )
     changed = _with_text(docs, rows, covered).mapInArrow(
         _without, "row long, removed array<struct<start: bigint, end: bigint>>, kept_sha256 string"
