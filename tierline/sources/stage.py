@@ -61,7 +61,7 @@ def list_stage(spark: SparkSession, root: str, checksum: bool = True) -> DataFra
     """One row per file under ``root``: name (relative path), size, md5, last_modified.
 
     The checksum reads each file's bytes on an executor; without it only file
-    metadata is read.
+    metadata is read.  Files without any bytes are left out, as Spark skips them.
     """
     root_uri = qualified(spark, root)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
