@@ -223,6 +223,17 @@ def test_pseudonyms(spark):
         assert first == second and r.text == f"a {first.value}, b {first.value}" != was
 
 
+def test_phone_numbers_with_any_area_code(spark):
+    # Made-up numbers.
+    numbers = ["+1 (017) 555-7713", "(123) 055-0000", "000-000-0000", "1-999-199-9999", "515.555.5321"]
+    frame = spark.createDataFrame([(i, f"call {n}.") for i, n in enumerate(numbers)], "doc_id long, text string")
+    found = pseudonyms.pseudonymise(frame, "key").orderBy("doc_id").collect()
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    for r, was in zip(found, numbers, strict=True):
+        (new,) = r.replaced
+        assert new.kind == "phone" and new.value != was and shape(new.value) == shape(was) and r.text == f"call {new.value}."
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(17 * 23).select(
         pseudonyms.permuted(F.floor(F.col("id") / 23), F.pmod("id", F.lit(23)), F.lit(17), F.lit(23), "k", "t").alias("p")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PHONE = r"(?<![\w-])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])"
+PHONE = r"(?<![\w-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 IPV4 = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
 DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
@@ -86,13 +86,11 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Ten digits, area code and exchange from 200 on; a country code stays."""
+    """Any ten digits; a country code stays."""
     digits = _digits(value)
     own = F.substr(digits, F.length(digits) - 9, F.lit(10))
-    moved = permuted(
-        _number(own, 1, 3) - 200, (_number(own, 4, 3) - 200) * 10000 + _number(own, 7, 4), F.lit(800), F.lit(8_000_000), key, "phone"
-    )
-    new = F.concat((moved["a"] + 200).cast("string"), (moved["b"] + 2_000_000).cast("string"))
+    moved = permuted(_number(own, 1, 3), _number(own, 4, 7), F.lit(1000), F.lit(10_000_000), key, "phone")
+    new = F.format_string("%03d%07d", moved["a"], moved["b"])
     return _refilled(value, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), new))
 
 
