@@ -234,6 +234,23 @@ def test_phone_numbers_with_any_area_code(spark):
         assert new.kind == "phone" and new.value != was and shape(new.value) == shape(was) and r.text == f"call {new.value}."
 
 
+def test_cards_between_other_digits(spark):
+    # Made-up texts with card numbers that are published for tests; the last one has 19 digits.
+    card, amex, plain, long = "4111 1111 1111 1111", "3782 822463 10005", "5500000000000004", "6304 1234 1234 1234 127"
+    texts = {
+        f"{card} 12/26": [card], f"{card} 123": [card], f"{amex} 1234": [amex], f"{plain} 12/26 123": [plain], f"no. 12 {card} 1": [card],
+        f"{card} {card} 10.0.0.1": [card, card, "10.0.0.1"], f"{card.replace(' ', '-')}-123": [card.replace(" ", "-")], long: [long],
+        f"{card} 555 123 4567": [card, "555 123 4567"], "4111 1111 1111 1112 123": [],
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r, (was, values) in zip(pseudonyms.pseudonymise(frame, "key").orderBy("doc_id").collect(), texts.items(), strict=True):
+        assert len(r.replaced) == len(values)
+        for value, new in zip(values, r.replaced):
+            assert new.value != value and len(new.value) == len(value) or new.kind == "ipv4"
+            was = was.replace(value, new.value, 1)
+        assert r.text == was
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(17 * 23).select(
         pseudonyms.permuted(F.floor(F.col("id") / 23), F.pmod("id", F.lit(23)), F.lit(17), F.lit(23), "k", "t").alias("p")

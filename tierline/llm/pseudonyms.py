@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"
+#: How cards are usually written, whatever digits stand around them: 4-4-4-4, 4-6-5, 4-6-4 or without separators.
+CARD_SHAPES = (
+    r"(?<![\w.+-])(?=((?:[3-6]\d|2[2-7])\d\d(?:([ -])\d{4}\2\d{4}\2\d{4}|([ -])\d{6}\3\d{4,5}|\d{9,15}))"
+    r"(?!\w|-(?!\d{2,4}(?!\w))))"
+)
 PHONE = r"(?<![\w-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 IPV4 = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
@@ -71,6 +76,20 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0).cast("long"), add)
 
 
+def _is_card(value: Column) -> Column:
+    return F.pmod(_luhn(_digits(value)), F.lit(10)) == 0
+
+
+def _valid_cards(text: Column) -> Column:
+    """The valid card numbers of a text as they are written, usual groupings first.
+
+    A number in a usual grouping is found between other digits, such as an
+    expiry date or a security code; any other run of digits counts as a whole.
+    """
+    runs = F.concat(F.regexp_extract_all(text, F.lit(CARD_SHAPES), F.lit(1)), F.regexp_extract_all(text, F.lit(CARD), F.lit(0)))
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.filter(F.array_distinct(runs), _is_card))
+
+
 def _card(value: Column, key: str) -> Column:
     """First digit, length and separators stay, and the last digit makes the number valid."""
     digits = _digits(value)
@@ -134,7 +153,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a("date") & F.try_to_date(value, "yyyy-MM-dd").isNotNull(), made("date", _date(value, key)))
         .when(is_a("ssn"), made("ssn", _ssn(value, key)))
         .when(is_a("phone"), made("phone", _phone(value, key)))
-        .when(is_a("card") & (F.pmod(_luhn(_digits(value)), F.lit(10)) == 0), made("card", _card(value, key)))
+        .when(is_a("card") & _is_card(value), made("card", _card(value, key)))
     )
 
 
@@ -148,13 +167,17 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("pseudonyms need a key")
-    pattern = "|".join(PATTERNS[k] for k in ("email", "date", "ipv4", "ssn", "phone", "card"))
-    found = F.transform(
-        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), lambda v: F.struct(v.alias("was"), pseudonym(v, key).alias("new"))
+    others = "|".join(PATTERNS[k] for k in ("email", "date", "ipv4", "ssn", "phone"))
+    cards = F.concat(F.lit(others + r"|(?<![\w.+-])(?:"), F.array_join("cards", "|"), F.lit(r")(?!\w)"))
+    pattern = F.when(F.size("cards") > 0, cards).otherwise(F.lit(others))
+    found = F.transform(F.regexp_extract_all("text", "pattern", F.lit(0)), lambda v: F.struct(v.alias("was"), pseudonym(v, key).alias("new")))
+    cut = (
+        docs.select("doc_id", "text", _valid_cards(F.col("text")).alias("cards"))
+        .select("doc_id", "text", pattern.alias("pattern"))
+        .select("doc_id", "text", "pattern", F.when(F.col("text").rlike(r"\d[ .)-]*\d|@"), found).alias("found"))
     )
-    cut = docs.select("doc_id", "text", F.when(F.col("text").rlike(r"\d[ .)-]*\d|@"), found).alias("found"))
     filled = F.zip_with(
-        F.split("text", pattern), "found", lambda between, v: F.concat(between, F.coalesce(v["new"]["value"], v["was"], F.lit("")))
+        F.split("text", F.col("pattern")), "found", lambda between, v: F.concat(between, F.coalesce(v["new"]["value"], v["was"], F.lit("")))
     )
     replaced = F.filter(F.transform("found", lambda v: v["new"]), lambda v: v.isNotNull())
     return cut.select(
