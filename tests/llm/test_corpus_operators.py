@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 import zlib
 from collections import defaultdict
 from itertools import combinations
@@ -211,6 +212,45 @@ def test_licenses(spark):
     assert found == dict(enumerate(texts.values()))
 
 
+def test_wrapped_license_texts(spark):
+    names = {
+        "mit": ("mit-grant", "mit-keep-notice", "mit-as-is", "mit-liability"), "isc": ("isc-grant",), "mpl": ("mpl-terms",),
+        "bsd2": ("bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is"), "bsd3": ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is"),
+        "apache": ("apache-grant", "apache-comply", "apache-as-is"), "gpl2": ("gpl2-later",), "gpl3": ("gpl3-later",),
+    }
+    want = {"mit": "MIT", "isc": "ISC", "mpl": "MPL-2.0", "bsd2": "BSD-2-Clause", "bsd3": "BSD-3-Clause", "apache": "Apache-2.0",
+            "gpl2": "GPL-2.0-or-later", "gpl3": "GPL-3.0-or-later"}
+    rows = []
+    for short, sentences in names.items():
+        for width in range(40, 90):
+            wrapped = [textwrap.fill(licenses.SENTENCES[s] + (";" if s == "apache-grant" else "."), width) for s in sentences]
+            for holder in ("the copyright holder", "Some Company, Inc.", "the University of Somewhere"):
+                text = "\n".join(wrapped).replace("the copyright\nholder nor", "the copyright holder nor").replace("the copyright holder nor", f"{holder} nor")
+                rows.append((len(rows), text.replace("\n", "\n# " if width % 2 else "\n"), want[short], list(sentences)))
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+   * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+   * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+   * Neither the name of Some Company Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED."""
+    rows.append((len(rows), bsd, "BSD-3-Clause", list(names["bsd3"])))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, want string, named array<string>")
+    found = {r.doc_id: r for r in licenses.scan_licenses(frame).collect()}
+    for doc_id, _, licence, sentences in rows:
+        assert (found[doc_id].licenses, found[doc_id].sentences) == ([licence], sentences)
+
+
 def test_pseudonyms(spark):
     # Made-up numbers: valid ones first, then ones that fail their check.
     values = ["4111 1111 1111 1111", "+1 (515) 555-5321", "152.143.123.131", "1999-02-28", "078-05-1120", "4111 1111 1111 1112", "1999-02-30"]

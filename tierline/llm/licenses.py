@@ -1,7 +1,8 @@
 """Licence recognition from known sentences.
 
-A text is cut into sentences and each one, without punctuation and letter case,
-is looked up among known licence sentences.  What is found forms a sequence of
+Known licence sentences are looked up in a text without punctuation and letter
+case.  They begin and end where a sentence or a line does, and may be wrapped
+over several lines in between.  What is found forms a sequence of
 sentence names, which ordered rules turn into licences: the first rule that fits
 at a place wins, so full texts come before their parts.
 """
@@ -73,6 +74,13 @@ RULES = [
     *((name, [f"notice-{name}"]) for name in NAMES),
 ]
 
+#: Words around the holder's name, which any name may replace, in the sentences that have one.
+HOLDERS = [
+    ("neither the name of", "the copyright holder", "nor the names of"),
+    ("this software is provided by", "the copyright holders and contributors", "as is and any"),
+]
+HOLDER_WORDS = 20
+
 #: Every known sentence has one of these words.
 KEYWORDS = r"(?i)licen[cs]e|warrant|copyright|permission|redistribut|SPDX|liable|GPL"
 
@@ -93,21 +101,36 @@ def known_sentences() -> dict[str, str]:
     return known
 
 
-def _breaks(known: dict[str, str]) -> str:
-    """Where sentences end: closing marks, blank lines, and line ends before or after a known sentence."""
-    words = [k.split() for k in known]
-    opening = "|".join(sorted({r"\W+".join(w[:2]) for w in words}))
-    closing = "|".join(sorted({" ".join(w[-1:]) for w in words}))
-    return rf"(?i)(?<=[.!?:])(?<!License-Identifier:)\s+|;\s+(?!either version)|\n\s*\n|\n(?=\W*(?:{opening})\b)|(?<=\b(?:{closing}))[ \t]*\n"
+#: Where sentences end: closing marks and blank lines.
+BREAKS = r"(?<=[.!?:])(?<!license-identifier:)(?<!\bv\.)\s+|;\s+(?!\W*either\W+version)|\n\s*\n"
+
+
+def _pattern(known: dict[str, str]) -> str:
+    """Any known sentence between two line ends, with a space or a line end between its words."""
+    sentences = []
+    for sentence in sorted(known, key=len, reverse=True):  # a sentence before the ones it begins with
+        words = sentence.replace(" ", r"[ \n]")
+        for before, holder, after in HOLDERS:
+            own, free = (" ".join(x).replace(" ", r"[ \n]") for x in ((before, holder, after), (before, "", after)))
+            words = words.replace(own, free.replace(r"[ \n][ \n]", rf"[ \n]+(?:[^ \n]+[ \n]+){{1,{HOLDER_WORDS}}}?"))
+        sentences.append(words)
+    return rf"(?:^|\n)({'|'.join(sentences)})(?=\n|$)"
 
 
 def license_sentences(text: Column) -> Column:
     """Names of the known licence sentences of a text, in order."""
     known = known_sentences()
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    same = lambda s: F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), "licence", "license"), r"[^\p{L}\p{N}]+", " "))
-    sentences = F.filter(F.split(text, _breaks(known)), lambda s: s.rlike(KEYWORDS) | s.rlike(r"(?i)redistribute|this file"))
-    found = F.filter(F.transform(sentences, lambda s: names[same(s)]), lambda n: n.isNotNull())
+    lines = F.regexp_replace(F.regexp_replace(F.lower(text), "licence", "license"), BREAKS, "\n\n")
+    lines = F.trim(F.regexp_replace(F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n"))
+
+    def name(found: Column) -> Column:
+        sentence = F.regexp_replace(found, r"\n+", " ")
+        for before, holder, after in HOLDERS:
+            sentence = F.regexp_replace(sentence, f"^{before} .+? {after} ", f"{before} {holder} {after} ")
+        return names[sentence]
+
+    found = F.transform(F.regexp_extract_all(lines, F.lit(_pattern(known)), F.lit(1)), name)
     return F.when(text.rlike(KEYWORDS), found).otherwise(F.array().cast("array<string>"))
 
 
