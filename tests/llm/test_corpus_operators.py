@@ -167,6 +167,18 @@ def test_words_tokenise_like_whole_texts(text):
     assert tokens.of(text) == tokens.ids(text)
 
 
+def test_added_tokens_have_their_own_ids(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end = "<|endoftext|>"
+    texts = [end, f"one{end}two", f"one {end} two", f"a \n {end}\n b", f"{end}{end}  x", f"it's  {end[:-1]} and {end}", "<|endof text|>"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {}
+    for s in packing.pack(frame).collect():
+        ids = np.frombuffer(bytes(s.tokens), "<u4").tolist()
+        found.update({p.doc_id: ids[p.offset : p.offset + p.length] for p in s.pieces})
+    assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
+
+
 def test_best_fit():
     assert sorted(map(sorted, packing.best_fit([6, 5, 4, 3, 2], 10))) == [[0, 2], [1, 3, 4]]
 

@@ -13,6 +13,7 @@ whatever the lengths are.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -42,10 +43,11 @@ WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 class Tokens(dict):
     """Token ids of words after a space, as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
         super().__init__()
         table = {b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=dict(added))
+        self.added = [token for token, _ in added]
 
     def ids(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
@@ -57,7 +59,12 @@ class Tokens(dict):
         return found
 
     def of(self, text: str) -> bytes:
-        """Ids of a text.  Words are looked up one by one, as no token reaches over a single space."""
+        """Ids of a text.  Words are looked up one by one, as no token reaches over a single space.
+
+        Added tokens, such as ``<|endoftext|>``, have their own ids wherever a text holds them.
+        """
+        if any(token in text for token in self.added):
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         if WIDE_SPACE.search(text):
             return self.ids(text)
         first, *words = text.split(" ")
@@ -65,8 +72,16 @@ class Tokens(dict):
 
 
 @lru_cache(maxsize=1)
-def _tokens(ranks: bytes) -> Tokens:
-    return Tokens(ranks)
+def _tokens(ranks: bytes, added: tuple[tuple[str, int], ...]) -> Tokens:
+    return Tokens(ranks, added)
+
+
+def added_tokens(tokenizer_file: str) -> tuple[tuple[str, int], ...]:
+    """Tokens that a tokenizer file adds to its vocabulary, with their ids; none without such a file."""
+    if not os.path.exists(tokenizer_file):
+        return ()
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
 
 
 def best_fit(lengths: Iterable[int], capacity: int = CAPACITY) -> list[list[int]]:
@@ -123,14 +138,16 @@ def pack(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     no sequences.
 
     ``ranks_file`` holds the vocabulary as ranks, by default
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.  Its added
+    tokens are in the JSON file of the same name beside it.
     """
-    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks_file, "rb") as f:
+        vocabulary = docs.sparkSession.sparkContext.broadcast((f.read(), added_tokens(os.path.splitext(ranks_file)[0] + ".json")))
     schema = _schema(docs.schema["doc_id"].dataType.simpleString())
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, node = _tokens(ranks.value), TaskContext.get().partitionId()
+        tokens, node = _tokens(*vocabulary.value), TaskContext.get().partitionId()
         number, held, pool = node << 40, 0, []
         for batch in batches:
             full = []
