@@ -134,6 +134,15 @@ def test_language(spark, docs, empty):
     assert kept.columns == docs.columns and kept.where("lang is null or text is null").count() == 0
 
 
+def test_short_texts_in_a_known_language_stay(spark):
+    words = ["A.", "Avec.", "Quiz", "Jump!", "Fjord", "A.\nBy kind luck."]
+    foreign = " ".join(random.Random(i).choice(["λόγος", "ψυχή", "ξένος", "φως"]) for i in range(600))
+    rows = [(i, prose(i, 60), "en") for i in range(30)] + [(100 + i, w, "en") for i, w in enumerate(words)]
+    rows += [(200 + i, w, None) for i, w in enumerate(words)] + [(300, foreign, None), (301, "12 34", "en")]
+    kept = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sorted(r.doc_id for r in kept) == [r[0] for r in rows[:-2]] and {r.lang for r in kept} == {"en"}
+
+
 def test_long_texts_are_profiled_whole():
     long = prose(3, 90_000)
     whole, half = language.text_vectors([long, long[: len(long) // 2]])

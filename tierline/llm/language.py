@@ -26,6 +26,8 @@ TRIGRAMS = 1 << 12
 UNKNOWN = "und"
 #: Cosines of unrelated vectors mostly stay below this: two standard deviations.
 CHANCE = 2 / DIMENSIONS**0.5
+#: Texts with fewer letters may score like unrelated ones in any language.
+ENOUGH_LETTERS = 1000
 
 
 class Profiles(NamedTuple):
@@ -154,11 +156,15 @@ def language_of(text: Column, profiles: Profiles) -> Column:
 def keep_identified(docs: DataFrame, per_language: int = 2000) -> DataFrame:
     """``docs`` without texts in no known language, and with missing values of ``lang`` filled in.
 
-    A text is dropped if it has no letters or is no more like any language than
-    random letters are.  The languages are those that ``docs`` itself labels.
+    The languages are those that ``docs`` itself labels, so a labelled text is
+    dropped only if it has no letters.  One without a label is also dropped if
+    it is no more like any language than random letters are, and long enough to
+    tell.
     """
     found = docs.select(F.struct("*").alias("doc"), language_of(docs["text"], learn_profiles(docs, per_language)).alias("found"))
-    kept = found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= CHANCE))
+    short = F.length(F.regexp_replace("doc.text", r"\P{L}+", "")) < ENOUGH_LETTERS
+    alike = (F.col("found.score") >= CHANCE) | F.col("doc.lang").isNotNull() | short
+    kept = found.where((F.col("found.lang") != UNKNOWN) & alike)
     return kept.select(*[
         (F.coalesce("doc.lang", "found.lang") if c == "lang" else F.col("doc")[c]).alias(c) for c in docs.columns
     ])
