@@ -188,6 +188,13 @@ def test_added_tokens_have_their_own_ids(spark):
     assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("character", [" ", "\n", "\u2003", "!", "a"])
+def test_endless_runs(character):
+    text = f"one {character * 1_000_000}two"
+    want = Tokenizer.from_str(packing.vocabulary()[1]).encode(text, add_special_tokens=False).ids
+    assert packing.Tokens(*packing.vocabulary()).of(text) == np.array(want, "<u4").tobytes()
+
+
 def test_best_fit():
     assert sorted(map(sorted, packing.best_fit([6, 5, 4, 3, 2], 10))) == [[0, 2], [1, 3, 4]]
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import decontaminate, exact_dedup, language, licenses, packing, pseudonyms, repeats, sharding, simhash
+from tierline.llm import (
+    collocations, decontaminate, exact_dedup, histogram_packing, language, licenses, packing, pseudonyms, repeats, sharding, simhash,
+)
 from tierline.llm.tables import read_table
 
 PSEUDONYM_KEY = "corpus-2025"
@@ -74,3 +76,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.repeated_passages(read_table(spark, data_dir, "documents"))
     sizes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", sizes.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two to four words that hold together, best first in each language, to learn terms and boilerplate."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def unpadded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens that need no padding."""
+    pieces = histogram_packing.pack_by_histogram(read_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

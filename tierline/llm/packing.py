@@ -26,6 +26,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tierline.llm.tables import stored
 
@@ -38,13 +39,17 @@ WORDS = 1 << 19
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space that the split may join with white space on either side.
 WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: White space on which tiktoken may run out of stack; its split fails on some 500,000 characters.
+ENDLESS_SPACE = 50_000
 
 
 class Tokens(dict):
     """Token ids of words after a space, as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
+    def __init__(self, ranks: bytes, tokenizer: str = ""):
         super().__init__()
+        self.tokenizer = tokenizer
+        added = [(t["content"], t["id"]) for t in json.loads(tokenizer)["added_tokens"]] if tokenizer else []
         table = {b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=dict(added))
         self.added = [token for token, _ in added]
@@ -63,6 +68,10 @@ class Tokens(dict):
 
         Added tokens, such as ``<|endoftext|>``, have their own ids wherever a text holds them.
         """
+        if self.tokenizer and len(text) >= ENDLESS_SPACE and any(
+            m.end() - m.start() >= ENDLESS_SPACE for m in re.finditer(r"\s+", text)
+        ):
+            return array("I", Tokenizer.from_str(self.tokenizer).encode(text, add_special_tokens=False).ids).tobytes()
         if any(token in text for token in self.added):
             return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         if WIDE_SPACE.search(text):
@@ -72,16 +81,24 @@ class Tokens(dict):
 
 
 @lru_cache(maxsize=1)
-def _tokens(ranks: bytes, added: tuple[tuple[str, int], ...]) -> Tokens:
-    return Tokens(ranks, added)
+def tokens_of(ranks: bytes, tokenizer: str) -> Tokens:
+    """The vocabulary of a worker process, built once."""
+    return Tokens(ranks, tokenizer)
 
 
-def added_tokens(tokenizer_file: str) -> tuple[tuple[str, int], ...]:
-    """Tokens that a tokenizer file adds to its vocabulary, with their ids; none without such a file."""
+def vocabulary(ranks_file: str | None = None) -> tuple[bytes, str]:
+    """A vocabulary as ranks, and the text of the tokenizer file of the same name beside it (empty if there is none).
+
+    By default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks_file, "rb") as f:
+        ranks = f.read()
+    tokenizer_file = os.path.splitext(ranks_file)[0] + ".json"
     if not os.path.exists(tokenizer_file):
-        return ()
+        return ranks, ""
     with open(tokenizer_file, encoding="utf-8") as f:
-        return tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
+        return ranks, f.read()
 
 
 def best_fit(lengths: Iterable[int], capacity: int = CAPACITY) -> list[list[int]]:
@@ -137,17 +154,13 @@ def pack(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     with equal or null ids are packed one by one like all others; no rows give
     no sequences.
 
-    ``ranks_file`` holds the vocabulary as ranks, by default
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.  Its added
-    tokens are in the JSON file of the same name beside it.
+    ``ranks_file`` names the vocabulary, see ``vocabulary``.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(ranks_file, "rb") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast((f.read(), added_tokens(os.path.splitext(ranks_file)[0] + ".json")))
+    files = docs.sparkSession.sparkContext.broadcast(vocabulary(ranks_file))
     schema = _schema(docs.schema["doc_id"].dataType.simpleString())
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, node = _tokens(*vocabulary.value), TaskContext.get().partitionId()
+        tokens, node = tokens_of(*files.value), TaskContext.get().partitionId()
         number, held, pool = node << 40, 0, []
         for batch in batches:
             full = []
