@@ -18,6 +18,7 @@ lets it through, and counts are of the phrases themselves.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -106,17 +107,19 @@ def _phrases(block: bytes, lang: str, longest: int, field: np.ndarray, before: n
 
 
 def _count(texts: DataFrame, longest: int, field: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """``_phrases`` of all texts of a shard: lang, size, phrase and n."""
-    fields = texts.sparkSession.sparkContext.broadcast((field, before))
+    """``_phrases`` of all texts of a shard, stored: lang, size, phrase and n."""
+    packed = [None if f is None else zlib.compress(f, 1) for f in (field, before)]
+    fields = texts.sparkSession.sparkContext.broadcast(packed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, was = (None if f is None else np.frombuffer(zlib.decompress(f), np.uint64) for f in fields.value)
         for batch in batches:
             of_lang: dict[str, list[bytes]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 of_lang.setdefault(lang, []).append(text)
             for lang, own in of_lang.items():
                 for block in _blocks(own):
-                    for size, phrases, counts in _phrases(block, lang, longest, *fields.value):
+                    for size, phrases, counts in _phrases(block, lang, longest, now, was):
                         n = len(phrases)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([lang] * n), pa.array(np.full(n, size, np.int32)), pa.array(phrases), pa.array(counts)],
@@ -124,7 +127,9 @@ def _count(texts: DataFrame, longest: int, field: np.ndarray, before: np.ndarray
                         )
 
     found = texts.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, "lang string, size int, phrase string, n long")
-    return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    counted = stored(found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")), "collocations")
+    fields.destroy()
+    return counted
 
 
 def _opened(phrases: DataFrame, field_bits: int) -> np.ndarray:
@@ -168,7 +173,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, longest: int = 4, shards
             unchanged += 1
         else:
             unchanged = 0
-            found = stored(_count(texts.where(F.col("shard") == shard), longest, field, before), "collocations")
+            found = _count(texts.where(F.col("shard") == shard), longest, field, before)
             counts.append(found)
             scanned_with[shard] = field
             field = field | _opened(found.where((F.col("size") < longest) & (F.col("n") * shards >= min_count)), field_bits)
