@@ -23,7 +23,9 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +71,15 @@ def _is_open(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (first & second).astype(bool)
 
 
+def _is_open_where(field: np.ndarray | None, hashes: np.ndarray, where: np.ndarray) -> np.ndarray:
+    """``_is_open`` at the places where it can matter, false elsewhere."""
+    found = np.zeros(len(where), bool)
+    if field is not None:
+        at = np.flatnonzero(where)
+        found[at] = _is_open(field, hashes[at])
+    return found
+
+
 def _word_hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word)
 
@@ -77,33 +88,42 @@ def _distinct(codes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray,
     """One place of each different phrase of ``size`` words among those that start ``at``, and how many there are of it."""
     ids = codes[at]
     for k in range(1, size):
-        _, ids = np.unique(ids, return_inverse=True)
-        ids = ids << 32 | codes[at + k]
-    _, first, counts = np.unique(ids, return_index=True, return_counts=True)
-    return at[first], counts
+        ids = (ids if k == 1 else pd.factorize(ids)[0]) << 32 | codes[at + k]
+    number = pd.factorize(ids)[0]
+    counts = np.bincount(number)
+    place = np.empty(len(counts), np.int64)
+    place[number] = at
+    return place, counts
 
 
-def _phrases(block: bytes, lang: str, longest: int, field: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[int, list[str], np.ndarray]]:
+def _phrases(block: bytes, lang: str, longest: int, field: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
     """Length, phrases and counts in ``block`` of what ``field`` lets through and ``before`` did not."""
-    index: dict[bytes, int] = {b".": 0}
-    codes = np.array([index.setdefault(w, len(index)) for w in block.lower().translate(PLAIN).replace(b".", b" . ").split()], np.int64)
-    names = list(index)
-    words = np.array([_word_hash(n) for n in names], np.uint64)[codes]
-    inside = codes != 0
-    hashes = (words + np.uint64(_word_hash(lang.encode()))) * MIX
+    spaced = pa.array([block.lower().translate(PLAIN).replace(b".", b" . ")], pa.large_binary())
+    found = pc.split_pattern(spaced, " ").flatten().dictionary_encode()
+    index = found.dictionary.to_pylist()
+    codes = found.indices.to_numpy().astype(np.int64)
+    if b"" in index:
+        codes = codes[codes != index.index(b"")]
+    is_word = np.array([n not in (b".", b"") for n in index])
+    names = pa.array([n.decode("utf-8", "replace") for n in index])
+    word_hashes = np.array([_word_hash(n) for n in index], np.uint64)
+    words, inside = word_hashes[codes], is_word[codes]
+    hashes = (word_hashes + np.uint64(_word_hash(lang.encode()))) * MIX
+    # Single words are looked up once each and not at every place.
+    now, was = (_is_open_where(f, hashes, is_word)[codes] for f in (field, before))
+    hashes = hashes[codes]
     chosen = inside if before is None else np.zeros_like(inside)
     for size in range(1, longest + 1):
         if size > 1:
-            now = inside & _is_open(field, hashes)
-            chosen = now[:-1] & now[1:]
-            if before is not None:
-                was = inside & _is_open(before, hashes)
-                chosen &= ~(was[:-1] & was[1:])
-            inside = inside[:-1] & inside[1:]
+            open_now, open_before = now[:-1] & now[1:], was[:-1] & was[1:]
+            chosen = open_now & ~open_before
             hashes = (hashes[:-1] + words[size - 1 :]) * MIX
+            if size < longest:
+                now = _is_open_where(field, hashes, open_now)
+                was = _is_open_where(before, hashes, open_before)
         at, counts = _distinct(codes, np.flatnonzero(chosen), size)
         if len(at):
-            yield size, [b" ".join([names[c] for c in codes[i : i + size]]).decode("utf-8", "replace") for i in at], counts
+            yield size, pc.binary_join_element_wise(*[names.take(pa.array(codes[at + k])) for k in range(size)], " "), counts
 
 
 def _count(texts: DataFrame, longest: int, field: np.ndarray, before: np.ndarray | None) -> DataFrame:
@@ -122,7 +142,7 @@ def _count(texts: DataFrame, longest: int, field: np.ndarray, before: np.ndarray
                     for size, phrases, counts in _phrases(block, lang, longest, now, was):
                         n = len(phrases)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * n), pa.array(np.full(n, size, np.int32)), pa.array(phrases), pa.array(counts)],
+                            [pa.repeat(lang, n), pa.array(np.full(n, size, np.int32)), phrases, pa.array(counts)],
                             ["lang", "size", "phrase", "n"],
                         )
 
