@@ -83,3 +83,12 @@ def test_alert_counts_a_failure_only_after_it_is_recorded(spark):
                         TIMESTAMP'2026-02-21 08:00:00.4' AS recorded_at""")
     ticks = alert_evaluations(spark, runs, "2026-02-21 08:00:00", "2026-02-21 08:10:00")
     assert [r.failures for r in ticks.collect()] == [1, 0]
+
+
+def test_a_run_counts_once_whatever_times_it_was_logged_with(spark):
+    rows = [(1, "t", "FAILED", f"2026-03-01 0{h}:00:00", "2026-03-01 01:00:00") for h in (0, 1, 1, 5)]
+    runs = spark.createDataFrame(rows, "run_id long, name string, state string, s string, r string").selectExpr(
+        "run_id", "name", "state", "CAST(s AS TIMESTAMP) AS scheduled_time", "CAST(r AS TIMESTAMP) AS recorded_at")
+    found = alert_evaluations(spark, runs, "2026-03-01 00:00:00", "2026-03-01 12:00:00", every_minutes=60, lookback_hours=2)
+    failing = {r.scheduled_time.hour: r.failures for r in found.selectExpr("CAST(scheduled_time AS TIMESTAMP_NTZ) AS scheduled_time", "failures").collect() if r.failures}
+    assert failing == dict.fromkeys([1, 2, 3, 5, 6, 7], 1)

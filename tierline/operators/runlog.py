@@ -140,8 +140,8 @@ def alert_evaluations(spark: SparkSession, runs: DataFrame, start: str, end: str
 
     A failed run counts at tick t when one of its FAILED rows was recorded by t
     and t - lookback <= scheduled_time <= t.  Per run that is one interval of
-    ticks, so each run adds +1 where its interval opens and -1 after it closes;
-    a running sum over the tick grid gives the count.  Only one row per tick
+    ticks, or several if it was logged with several scheduled times.  Each adds
+    +1 where it opens and -1 after it closes; a running sum over the tick grid gives the count.  Only one row per tick
     and alert ever meets in a single task.
     """
     step = every_minutes * 60
@@ -154,20 +154,23 @@ def alert_evaluations(spark: SparkSession, runs: DataFrame, start: str, end: str
         own = runs.filter("name IS NOT NULL").withColumn("alert", F.concat(F.lit(f"{ALERT_NAME}_"), "name"))
         alerts = alerts.unionByName(own.select("alert").distinct())
         watched = watched.unionByName(own)
+    earlier = Window.partitionBy("alert", "run_id").orderBy("k_lo", "k_hi").rowsBetween(Window.unboundedPreceding, -1)
     per_run = (
         watched.filter(F.col("state") == "FAILED")
         .groupBy("alert", "run_id", "scheduled_time")
         .agg(F.min("recorded_at").alias("first_recorded"))
         .select(
-            "alert",
+            "alert", "run_id",
             (F.unix_micros(F.greatest("first_recorded", "scheduled_time")) / 1_000_000).alias("lo"),
             (F.unix_micros("scheduled_time") / 1_000_000 + lookback_hours * 3600).alias("hi"),
         )
         .select(
-            "alert",
+            "alert", "run_id",
             F.greatest(F.ceil((F.col("lo") - t0) / step), F.lit(0)).cast("long").alias("k_lo"),
             F.least(F.floor((F.col("hi") - t0) / step), F.lit(n_ticks - 1)).cast("long").alias("k_hi"),
         )
+        # Each interval of a run leaves out the ticks that earlier ones cover.
+        .withColumn("k_lo", F.greatest("k_lo", F.coalesce(F.max("k_hi").over(earlier) + 1, F.lit(0))))
         .filter(F.col("k_lo") <= F.col("k_hi"))
     )
     deltas = (

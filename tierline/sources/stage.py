@@ -14,9 +14,11 @@ files as well as unsplittable gzip files.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.entities import Entity
@@ -52,21 +54,38 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs._fs.makeQualified(p).toString()).rstrip("/")
 
 
-def _relative(path_col, root_uri: str):
+def _relative(path: Column, root_uri: str) -> Column:
     prefix = root_uri + "/"
-    return F.when(F.col(path_col).startswith(prefix), F.substring(F.col(path_col), len(prefix) + 1, 1 << 30))
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30))
+
+
+def file_name(uri: str, root_uri: str) -> Column:
+    """A file's name below the stage root, from a column like ``_metadata.file_path``.
+
+    Spark gives such paths percent-encoded, with a plus sign left as it is.
+    """
+    return _relative(F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B"))), root_uri)
+
+
+def file_paths(spark: SparkSession, root: str, names: list[str]) -> list[str]:
+    """Paths of named files for a reader, which would take ``*?[]{}`` for patterns."""
+    root_uri = qualified(spark, root)
+    return [f"{root_uri}/" + re.sub(r"([*?\[\]{}\\])", r"\\\1", n) for n in names]
 
 
 def list_stage(spark: SparkSession, root: str, checksum: bool = True) -> DataFrame:
     """One row per file under ``root``: name (relative path), size, md5, last_modified.
 
     The checksum reads each file's bytes on an executor; without it only file
-    metadata is read.  Files without any bytes are left out, as Spark skips them.
+    metadata is read, and files without any bytes, which give a load no lines,
+    are left out.
     """
     root_uri = qualified(spark, root)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    if checksum:
+        files = files.unionByName(_empty_files(files))
     cols = [
-        _relative("path", root_uri).alias("name"),
+        _relative(F.col("path"), root_uri).alias("name"),
         F.col("length").alias("size"),
     ]
     if checksum:
@@ -77,6 +96,19 @@ def list_stage(spark: SparkSession, root: str, checksum: bool = True) -> DataFra
     return files.select(*cols)
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files without bytes among those a binary scan lists but skips."""
+    spark = files.sparkSession
+    listed = {unquote(uri): uri for uri in files.inputFiles()}
+    with_bytes = {r.path for r in files.select("path").collect()}
+    rows = []
+    for path in sorted(p for p in listed if p not in with_bytes and p.replace("file:///", "file:/", 1) not in with_bytes):
+        fs = FileSystem(spark, path)
+        rows.append((path.replace("file:///", "file:/", 1), fs._fs.getFileStatus(fs._p(path)).getModificationTime()))
+    return spark.createDataFrame(rows, "path string, ms long").select(
+        "path", F.timestamp_millis("ms").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content"))
+
+
 def select_files(listing: DataFrame, prefix: str | None = None, pattern: str | None = None,
                  names: list[str] | None = None, visible_at: str | None = None) -> DataFrame:
     """Files chosen by path prefix, a regular expression matching the whole name, a list, or arrival.
@@ -102,12 +134,11 @@ def scan_csv(spark: SparkSession, root: str, names: list[str], fields: list[str]
     ``options`` replace those of ``CSV_OPTIONS``; quotes in a field are doubled
     unless they name another escape.
     """
-    root_uri = qualified(spark, root)
     schema = ", ".join(f"`{f}` string" for f in fields)
     given = options or {}
     opts = {**CSV_OPTIONS, "escape": given.get("quote", CSV_OPTIONS["escape"]), **given}
     return (
-        spark.read.schema(schema).options(**opts).csv([f"{root_uri}/{n}" for n in names])
+        spark.read.schema(schema).options(**opts).csv(file_paths(spark, root, names))
         .select(
             *fields,
             F.col("_metadata.file_path").alias("_path"),
@@ -161,7 +192,7 @@ def number_lines(scan: DataFrame, root_uri: str, fields: list[str], max_splits:
     lines = scan.join(small, ["_path", "_block"])
     return lines.select(
         *fields,
-        _relative("_path", root_uri).alias("src_file"),
+        file_name("_path", root_uri).alias("src_file"),
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("src_row"),
         "file_size",
         "file_mtime",

@@ -9,6 +9,9 @@ a failure replaces its own output instead of duplicating it.
 ``trigger="available_now"`` gives a refresh-on-request pipe (load what has
 arrived, then stop); a processing-time trigger gives a continuously running
 pipe.
+
+Names of streamed files must be free of ``*?[]{}``: Spark's file source takes
+them for patterns, and may then read other files twice.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from tierline.entities import Entity
 from tierline.operators import documents as D
 from tierline.functions.timeutil import utc_wallclock
 from tierline.operators.staging import rejected_rows, staged_rows, type_lines
-from tierline.sources.stage import CSV_OPTIONS
+from tierline.sources.stage import CSV_OPTIONS, file_name, qualified
 
 
 def _number_lines(batch: DataFrame, fields: list[str], root_uri: str) -> DataFrame:
@@ -29,11 +32,10 @@ def _number_lines(batch: DataFrame, fields: list[str], root_uri: str) -> DataFra
     splits = scan.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    prefix = root_uri + "/"
     # One row per input split of the micro-batch, bounded by the files per trigger.
     return scan.join(F.broadcast(splits), ["_path", "_block"]).select(
         *fields,
-        F.when(F.col("_path").startswith(prefix), F.substring("_path", len(prefix) + 1, 1 << 30)).alias("src_file"),
+        file_name("_path", root_uri).alias("src_file"),
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("src_row"),
         F.col("_mtime").alias("landed_at"),
     )
@@ -48,8 +50,6 @@ def csv_pipe(spark: SparkSession, stage_root: str, glob: str, entity: Entity, ou
     columns; both edw timestamps record the batch's load time) and
     ``output_root/rejects/batch=<id>``.  Returns the streaming query.
     """
-    from tierline.sources.stage import qualified
-
     root_uri = qualified(spark, stage_root)
     schema = ", ".join(f"`{f}` string" for f in entity.field_names)
     reader = spark.readStream.schema(schema).options(**CSV_OPTIONS).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -84,15 +84,11 @@ def json_pipe(spark: SparkSession, stage_root: str, glob: str, output_root: str,
     Output: ``output_root/documents/batch=<id>`` (file_name, element_index,
     json_data) and ``output_root/rejects/batch=<id>`` (files that do not parse).
     """
-    from tierline.sources.stage import qualified
-
     root_uri = qualified(spark, stage_root)
-    prefix = root_uri + "/"
     stream = spark.readStream.text(f"{root_uri}/{glob}", wholetext=True).select(
         F.col("_metadata.file_path").alias("_path"), F.col("value").alias("body"),
     ).select(
-        F.when(F.col("_path").startswith(prefix), F.substring("_path", len(prefix) + 1, 1 << 30))
-        .alias("file_name"),
+        file_name("_path", root_uri).alias("file_name"),
         "body",
     )
 
