@@ -10,8 +10,8 @@ _FOLDER_DATE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
 
 
 def extract_date_of(path: Column) -> Column:
-    """The extract date named by a staged file's folder."""
-    return F.to_date(F.regexp_extract(path, _FOLDER_DATE, 1), "yyyy-MM-dd")
+    """The extract date named by a staged file's folder; NULL if it names none."""
+    return F.try_to_date(F.regexp_extract(path, _FOLDER_DATE, 1), "yyyy-MM-dd")
 
 
 def strip_quotes(c: Column) -> Column:
