@@ -1,5 +1,6 @@
 """The corpus operators against brute force on small made-up rows, odd ones included."""
 
+import hashlib
 import os
 import random
 import textwrap
@@ -212,6 +213,14 @@ def test_leaks(spark, docs, empty):
     assert decontaminate.find_leaks(frame, bench.limit(0)).count() == 0
 
 
+def test_items_match_from_word_to_word(spark):
+    texts = ["Yesterday", "oh yes, that", "eyes", "YES", "他说天气很好吗", "polyester yes"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Yes"), (2, "天气很好")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, texts[r.doc_id][r.start : r.end]) for r in decontaminate.find_leaks(frame, bench).collect()}
+    assert found == {(1, 1, "yes,"), (3, 1, "YES"), (4, 2, texts[4]), (5, 1, "yes")}
+
+
 def test_edit_distance():
     def plain(item, text):
         row = [0] * (len(text) + 1)
@@ -354,9 +363,11 @@ def test_repeated_passages(docs, rows):
         for i in range(len(data) - 399):
             if seen[data[i : i + 400]] > 1:
                 marks[i : i + 400] = b"\1" * 400
-        want.append((str(doc_id), len(data), sum(marks)))
+        left = hashlib.sha256(bytes(c for c, m in zip(data, marks) if not m)).hexdigest()
+        want.append((str(doc_id), len(data), sum(marks), len(marks.replace(b"\0", b" ").split()), left))
     found = repeats.repeated_passages(docs).collect()
-    assert sorted((str(r.doc_id), r.n_bytes, sum(s.end - s.start for s in r.removed)) for r in found) == sorted(want)
+    sizes = lambda r: (sum(s.end - s.start for s in r.removed), len(r.removed))
+    assert sorted((str(r.doc_id), r.n_bytes, *sizes(r), r.kept_sha256) for r in found) == sorted(want)
 
 
 def test_empty_tables(spark, empty):

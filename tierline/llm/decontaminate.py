@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 ERROR_RATE = 0.05
 BLOCK_CHARS = 1 << 22
 WORD = re.compile(r"\S+")
+#: Scripts from here on, such as Thai and Chinese, mostly don't put spaces between words.
+UNSPACED = "\u0e00"
 MATCHES = "array<struct<item_id: bigint, start: int, end: int, distance: int>>"
 
 
@@ -92,9 +94,18 @@ class Finder:
                 distance, end = best_match(item, window)
                 if distance <= errors:
                     _, size = best_match(item[::-1], window[:end][::-1])
-                    verified.append((item_id, low + end - size, low + end, distance))
+                    first, last = low + end - size, low + end
+                    if self._at_word_limit(plain, first, errors) and self._at_word_limit(plain, last, errors):
+                        verified.append((item_id, first, last, distance))
         return self._in_text(text, plain, verified) if verified else []
 
+    @staticmethod
+    def _at_word_limit(plain: str, at: int, errors: int) -> bool:
+        """Whether a word begins or ends at ``at``, or as near as the edits of a match may shift it."""
+        near = plain[max(0, at - errors - 1) : at + errors + 1]
+        within = lambda a, b: a.isalnum() and b.isalnum() and max(a, b) < UNSPACED
+        return at <= errors or at + errors >= len(plain) or not all(map(within, near, near[1:]))
+
     @staticmethod
     def _in_text(text: str, plain: str, verified: list[tuple[int, int, int, int]]) -> list[dict]:
         words = [m.span() for m in WORD.finditer(text)]
@@ -123,7 +134,7 @@ def _search(items: tuple[tuple[int, str], ...], rate: float):
 def benchmark_matches(text: Column, benchmark: DataFrame, rate: float = ERROR_RATE) -> Column:
     """Array of the ``benchmark`` items (item_id, text) that occur in ``text``, and where.
 
-    An item may differ in up to ``rate`` of its characters, besides letter case
+    Items match from word to word, not inside longer words.  An item may differ in up to ``rate`` of its characters, besides letter case
     and white space.  The array is empty where nothing matches and for null or
     empty texts.  A large benchmark is matched in blocks of about 4 million
     characters, so its size doesn't matter to the memory of a task.

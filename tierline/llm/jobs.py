@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from tierline.llm import (
 )
 from tierline.llm.tables import read_table
 
-PSEUDONYM_KEY = "corpus-2025"
+#: Session setting with the secret key of the pseudonyms.
+PSEUDONYM_KEY = "spark.tierline.pseudonymKey"
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +64,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with personal values replaced by pseudonyms that stay the same across documents."""
-    return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
+    """Documents with personal values replaced by pseudonyms that stay the same across documents.
+
+    The key is the session setting ``spark.tierline.pseudonymKey``.  Without one a
+    run draws its own key, so its pseudonyms can't be linked to those of other runs.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(16)
+    return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), key)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

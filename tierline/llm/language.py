@@ -26,8 +26,8 @@ TRIGRAMS = 1 << 12
 UNKNOWN = "und"
 #: Cosines of unrelated vectors mostly stay below this: two standard deviations.
 CHANCE = 2 / DIMENSIONS**0.5
-#: Texts with fewer letters may score like unrelated ones in any language.
-ENOUGH_LETTERS = 1000
+#: Short texts share few trigrams with any profile: with so many letters, half of ``CHANCE`` is asked for.
+HALF_LETTERS = 250
 
 
 class Profiles(NamedTuple):
@@ -158,12 +158,12 @@ def keep_identified(docs: DataFrame, per_language: int = 2000) -> DataFrame:
 
     The languages are those that ``docs`` itself labels, so a labelled text is
     dropped only if it has no letters.  One without a label is also dropped if
-    it is no more like any language than random letters are, and long enough to
-    tell.
+    it is no more like any language than random letters are; how much likeness
+    is asked for grows with the number of letters.
     """
     found = docs.select(F.struct("*").alias("doc"), language_of(docs["text"], learn_profiles(docs, per_language)).alias("found"))
-    short = F.length(F.regexp_replace("doc.text", r"\P{L}+", "")) < ENOUGH_LETTERS
-    alike = (F.col("found.score") >= CHANCE) | F.col("doc.lang").isNotNull() | short
+    letters = F.length(F.regexp_replace("doc.text", r"\P{L}+", ""))
+    alike = (F.col("found.score") >= CHANCE * letters / (letters + HALF_LETTERS)) | F.col("doc.lang").isNotNull()
     kept = found.where((F.col("found.lang") != UNKNOWN) & alike)
     return kept.select(*[
         (F.coalesce("doc.lang", "found.lang") if c == "lang" else F.col("doc")[c]).alias(c) for c in docs.columns
