@@ -19,7 +19,6 @@ Layout: ``closed/run=<n>``, ``withdrawn/run=<n>``, ``open/run=<n>/bucket=<b>``,
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +30,7 @@ from tierline.functions.timeutil import instant_of_utc
 from tierline.operators import history as H
 from tierline.sources.stage import StagingArea
 from tierline.session import FileSystem
+from tierline.sources.tables import Buckets, PublishedState
 
 START = "edw_effective_start_date"
 EMPTY_STATE = {"run": 0, "merged": 0, "last_day": "", "max_key": 0, "open": {}}
@@ -50,24 +50,20 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, root: str, entity: Entity, buckets: int = 8):
         self.spark, self.root, self.entity = spark, root.rstrip("/"), entity
         self.fs = FileSystem(spark, self.root)
-        self.buckets = buckets
         self.columns = [*H.history_columns(entity), "known_since"]
         fields = H.empty_history(spark, entity).schema
         self.schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + ["known_since timestamp"])
 
-    def state(self) -> dict:
-        runs = self.fs.list_dirs(f"{self.root}/_published")
-        return json.loads(self.fs.read_text(f"{self.root}/_states/{runs[-1]}.json")) if runs else EMPTY_STATE | {"buckets": self.buckets}
+        self.states = PublishedState(spark, self.root)
+        self.start = EMPTY_STATE | {"buckets": buckets}
+        self.open = Buckets(spark, f"{self.root}/open", list(entity.keys), self.schema, self.state()["buckets"])
 
-    def _open(self, state: dict, buckets: set[str] | None = None) -> DataFrame:
-        paths = [f"{self.root}/open/run={run}/bucket={b}" for b, run in state["open"].items() if buckets is None or b in buckets]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def state(self) -> dict:
+        return self.states.latest(self.start)
 
     def open_versions(self) -> DataFrame:
         """The open version of every key."""
-        return self._open(self.state())
+        return self.open.read(self.state()["open"])
 
     def _closed(self, state: dict) -> DataFrame:
         part = lambda name, schema: (
@@ -81,7 +77,7 @@ class HistoryStore:
     def read(self) -> DataFrame:
         """Every version, open and closed, with ``known_since``."""
         state = self.state()
-        return self._open(state).unionByName(self._closed(state))
+        return self.open.read(state["open"]).unionByName(self._closed(state))
 
     def _changed_keys(self, batch: DataFrame, held: DataFrame) -> DataFrame:
         """Keys with a line in ``batch`` that the versions ``held`` at its date don't already say."""
@@ -110,7 +106,7 @@ class HistoryStore:
         late = bool(days) and days[0] <= state["last_day"]
         lines = area.rows().withColumn("extract_date", extract_date_of(F.col("src_file"))).where("extract_date IS NOT NULL")
         batch = H.batch_winners(lines.where(F.col("load_id") > state["merged"]), e)
-        held = self.read() if late else self._open(state)
+        held = self.read() if late else self.open.read(state["open"])
         changed = self._changed_keys(batch, held).checkpoint()
 
         old = held.join(changed, keys, "left_semi")
@@ -127,17 +123,10 @@ class HistoryStore:
         own.where("active_flag = 'N' AND NOT kept").select(*self.columns).write.mode("overwrite").parquet(f"{self.root}/closed/run={run}")
         if late:
             versions.where("was_closed AND NOT kept").select(*keys, START).write.mode("overwrite").parquet(f"{self.root}/withdrawn/run={run}")
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(state["buckets"])).cast("int").alias("bucket")
-        touched = {str(r.bucket) for r in changed.select(bucket).distinct().collect()}
-        if touched:
-            stay = self._open(state, touched).join(changed, keys, "left_anti")
-            rows = stay.unionByName(own.where("active_flag = 'Y'").select(*self.columns)).select("*", bucket)
-            rows.repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(f"{self.root}/open/run={run}")
-        written = {d.split("=", 1)[1] for d in self.fs.list_dirs(f"{self.root}/open/run={run}") if d.startswith("bucket=")} if touched else set()
-        self._publish({
-            **state, "run": run, "merged": latest, "last_day": max([state["last_day"], *days]),
+        places = self.open.replace(state["open"], run, changed, own.where("active_flag = 'Y'").select(*self.columns))
+        self.states.publish({
+            **state, "run": run, "merged": latest, "last_day": max([state["last_day"], *days]), "open": places,
             "max_key": max(state["max_key"], own.agg(F.max(e.surrogate)).first()[0] or 0),
-            "open": {b: r for b, r in state["open"].items() if b not in touched} | dict.fromkeys(sorted(written), run),
         })
 
     def _compared(self, built: DataFrame, old: DataFrame, run_time: str) -> DataFrame:
@@ -160,9 +149,3 @@ class HistoryStore:
         return both.select(
             *keys, *[number.alias(c) if c == e.surrogate else F.col(c) for c in rest], since.alias("known_since"),
             now.alias("now"), F.coalesce(was_closed, F.lit(False)).alias("was_closed"), F.coalesce(kept, F.lit(False)).alias("kept"))
-
-    def _publish(self, state: dict) -> None:
-        name = f"{state['run']:09d}"
-        self.fs.mkdirs(f"{self.root}/_states")
-        self.fs.write_text(f"{self.root}/_states/{name}.json", json.dumps(state))
-        self.fs.mkdirs(f"{self.root}/_published/{name}")

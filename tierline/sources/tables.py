@@ -10,7 +10,10 @@ simply rewrites the unpublished version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.session import FileSystem
 
@@ -48,3 +51,75 @@ class VersionedTable:
         if version is None:
             raise FileNotFoundError(f"no published version under {self.root}")
         return self.spark.read.parquet(self.path(version))
+
+
+class PublishedState:
+    """A small JSON state per run of a job, in force once its marker folder exists."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root, self.fs = root, FileSystem(spark, root)
+
+    def latest(self, default: dict) -> dict:
+        runs = self.fs.list_dirs(f"{self.root}/_published")
+        return json.loads(self.fs.read_text(f"{self.root}/_states/{runs[-1]}.json")) if runs else default
+
+    def publish(self, state: dict) -> None:
+        name = f"{state['run']:09d}"
+        self.fs.mkdirs(f"{self.root}/_states")
+        self.fs.write_text(f"{self.root}/_states/{name}.json", json.dumps(state))
+        self.fs.mkdirs(f"{self.root}/_published/{name}")
+
+
+class Buckets:
+    """Rows in hash buckets of their keys, of which a run writes only those it changes.
+
+    ``places`` maps each bucket to the run whose folder ``run=<n>/bucket=<b>`` holds
+    it; the caller keeps it.  Nothing is written over but what a stopped run left.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, count: int):
+        self.spark, self.root, self.keys, self.schema, self.count = spark, root, keys, schema, count
+        self.fs = FileSystem(spark, root)
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.count)).cast("int").alias("bucket")
+
+    def read(self, places: dict[str, int], only: set[str] | None = None) -> DataFrame:
+        paths = [f"{self.root}/run={run}/bucket={b}" for b, run in places.items() if only is None or b in only]
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, places: dict[str, int], run: int, changed: DataFrame, rows: DataFrame) -> dict[str, int]:
+        """Put ``rows`` in place of all rows whose keys are in ``changed``; returns the new places."""
+        touched = {str(r.bucket) for r in changed.select(self.number()).distinct().collect()}
+        if not touched:
+            return places
+        stay = self.read(places, touched).join(changed, self.keys, "left_anti")
+        new = stay.unionByName(rows).select("*", self.number()).repartition("bucket")
+        new.write.partitionBy("bucket").mode("overwrite").parquet(f"{self.root}/run={run}")
+        written = [d.split("=", 1)[1] for d in self.fs.list_dirs(f"{self.root}/run={run}") if d.startswith("bucket=")]
+        return {b: r for b, r in places.items() if b not in touched} | dict.fromkeys(written, run)
+
+
+class BucketedTable:
+    """A table by key whose updates cost what they change, not the size of the table.
+
+    ``buckets`` should be so many that one fits a task and a small update misses most.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, buckets: int = 16):
+        self.states = PublishedState(spark, root.rstrip("/"))
+        self.start = {"run": 0, "places": {}, "buckets": buckets}
+        self.rows = Buckets(spark, f"{root.rstrip('/')}/rows", keys, schema, self.states.latest(self.start)["buckets"])
+
+    def read(self) -> DataFrame:
+        return self.rows.read(self.states.latest(self.start)["places"])
+
+    def update(self, changed: DataFrame, rows: DataFrame) -> dict:
+        """Replace the rows of all keys in ``changed`` by ``rows``; returns the published state."""
+        state = self.states.latest(self.start)
+        run = state["run"] + 1
+        places = self.rows.replace(state["places"], run, changed, rows)
+        state = {**state, "run": run, "places": places}
+        self.states.publish(state)
+        return state
