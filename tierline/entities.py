@@ -173,3 +173,13 @@ ORDERS = Entity(
     hashed=("o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"),
     surrogate="order_key",
 )
+
+DOCUMENTS = Entity(
+    name="documents",
+    feed="documents",
+    fields=(Field("doc_id", "int"), Field("text"), Field("lang"), Field("source"), Field("n_chars", "int")),
+    keys=("doc_id",),
+    tracked=("text", "lang", "source", "n_chars"),
+    hashed=("text", "lang", "source", "n_chars"),
+    surrogate="document_key",
+)

@@ -26,13 +26,15 @@ from tierline.functions.timeutil import instant_of_utc
 from tierline.operators.joins import broadcast_if_small
 from tierline.operators.staging import type_lines
 from tierline.session import FileSystem
+from tierline.sources.records import csv_records
 
 # An empty field is NULL and a quoted empty field is empty text.  Spark tells them
 # apart only if the text that stands for NULL is not itself empty.
 NULL_FIELD = "\u0001NULL\u0001"
 
 # With multiLine a quoted field may hold line breaks, and a file is read by one
-# task.  Loads of large plain files without such fields can pass multiLine=false.
+# task.  Loads of large plain files pass split_files=True, or multiLine=false if no
+# field holds line breaks.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -199,22 +201,44 @@ def number_lines(scan: DataFrame, root_uri: str, fields: list[str], max_splits:
     )
 
 
+def split_csv_lines(spark: SparkSession, root: str, names: list[str], fields: list[str], options: dict) -> DataFrame:
+    """All lines of the named CSV files, header lines too, read in as many tasks as the files have splits.
+
+    Quoted fields may hold line breaks.  Quotes in a field must be doubled.
+    """
+    quote = options.get("quote", CSV_OPTIONS["quote"])
+    if options.get("escape", quote) != quote:
+        raise ValueError("files are only split if quotes in a field are doubled")
+    parsing = {**CSV_OPTIONS, **options, "escape": quote, "header": "false", "lineSep": "\n"}
+    schema = ", ".join(f"`{f}` string" for f in fields)
+    return csv_records(spark, file_paths(spark, root, names), quote).select(
+        F.from_csv("text", F.lit(schema), parsing).alias("_line"),
+        file_name("_path", qualified(spark, root)).alias("src_file"),
+        (F.col("record") + 1).alias("src_row"), "file_size", "file_mtime",
+    ).select("_line.*", "src_file", "src_row", "file_size", "file_mtime")
+
+
 def read_csv_lines(spark: SparkSession, root: str, names: list[str], fields: list[str],
-                   options: dict | None = None, sizes: list[int] | None = None, header_lines: int = 1) -> DataFrame:
+                   options: dict | None = None, sizes: list[int] | None = None, header_lines: int = 1,
+                   split_files: bool = False) -> DataFrame:
     """Raw text lines of the named CSV files with src_file, src_row, size and mtime.
 
     ``header_lines`` lines at the top of each file are left out and not counted.
     ``sizes`` (bytes per file, when known from a listing) bound the number of
-    splits without an extra pass over the files.
+    splits without an extra pass over the files.  ``split_files`` reads a large
+    plain file in several tasks; that takes a second pass and a shuffle.
     """
     if not names:
         schema = ", ".join(f"`{f}` string" for f in fields)
         return spark.createDataFrame([], schema + ", src_file string, src_row bigint, "
                                      "file_size bigint, file_mtime timestamp")
-    bound = split_bound(spark, sizes) if sizes is not None else None
-    options = {**(options or {}), "header": str(header_lines == 1).lower()}
-    lines = number_lines(scan_csv(spark, root, names, fields, options), qualified(spark, root), fields, bound)
-    if header_lines > 1:
+    if split_files:
+        lines = split_csv_lines(spark, root, names, fields, options or {})
+    else:
+        bound = split_bound(spark, sizes) if sizes is not None else None
+        options = {**(options or {}), "header": str(header_lines == 1).lower()}
+        lines = number_lines(scan_csv(spark, root, names, fields, options), qualified(spark, root), fields, bound)
+    if header_lines > 1 or (split_files and header_lines):
         lines = lines.filter(F.col("src_row") > header_lines).withColumn("src_row", F.col("src_row") - header_lines)
     return lines
 
@@ -315,11 +339,13 @@ class StagingArea:
         return candidates.join(seen, ["name", "size", "last_modified"], "left_anti")
 
     def load(self, stage_root: str, candidates: DataFrame, load_ts, force: bool = False,
-             on_error: str = "continue", csv_options: dict | None = None, header_lines: int = 1) -> LoadResult:
+             on_error: str = "continue", csv_options: dict | None = None, header_lines: int = 1,
+             split_files: bool = False) -> LoadResult:
         """Load candidate files once.
 
         ``csv_options`` (Spark's names, such as sep or quote) and ``header_lines``
         describe files in another format than ``CSV_OPTIONS`` with one header line.
+        ``split_files`` reads large plain files in parallel.
         on_error: 'continue' sets failing lines aside; 'skip_file' sets whole files
         with any failing line aside; 'abort' appends nothing when any line fails.
         """
@@ -332,7 +358,7 @@ class StagingArea:
         if not names:
             return LoadResult(load_id, [], None, "NOTHING_TO_LOAD")
         raw = read_csv_lines(self.spark, stage_root, names, self.entity.field_names, csv_options,
-                             sizes=[r.size for r in listed], header_lines=header_lines)
+                             sizes=[r.size for r in listed], header_lines=header_lines, split_files=split_files)
         typed = type_lines(raw, self.entity, load_ts, keep=("file_mtime",)).withColumnRenamed(
             "file_mtime", "landed_at")
         failing = F.col("_failure").isNotNull()
