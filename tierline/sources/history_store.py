@@ -92,20 +92,32 @@ class HistoryStore:
     def merge(self, area: StagingArea, run_time: str, change: str = "any") -> None:
         """Bring the history to what all lines of a staging area give, from the loads it doesn't hold yet.
 
-        ``run_time`` (UTC) becomes ``known_since`` of new versions.  Lines of new
+        ``run_time`` (UTC) becomes ``known_since`` of new versions.
+        """
+        merged, latest = self.state()["merged"], area.next_load_id() - 1
+        if latest <= merged:
+            return
+        loaded = area.ledger().where(F.col("load_id") > merged).select(extract_date_of(F.col("file")).alias("day"))
+        rows = area.rows()
+        self.merge_lines(rows.where(F.col("load_id") > merged), rows, loaded, latest, run_time, change)
+
+    def merge_lines(self, new: DataFrame, rows: DataFrame, loaded: DataFrame, latest: int, run_time: str, change: str = "any") -> None:
+        """Merge the ``new`` ones among all staged ``rows``; ``latest`` numbers the load or batch they came with.
+
+        ``loaded`` has the extract date of each new file or line as ``day``.  Lines of new
         extract dates are merged with the open versions of their keys alone.  If any
         line belongs to a date that was merged before, or to one before it, the
         histories of the keys that it changes are built again from all their lines.
+        A load that the history holds already changes nothing.
         """
-        e, state, latest = self.entity, self.state(), area.next_load_id() - 1
+        e, state = self.entity, self.state()
         if latest <= state["merged"]:
             return
         keys, run = list(e.keys), state["run"] + 1
-        loaded = area.ledger().where(F.col("load_id") > state["merged"]).select(extract_date_of(F.col("file")).alias("day")).distinct()
-        days = sorted(r.day.isoformat() for r in loaded.where("day IS NOT NULL").collect())
+        days = sorted(r.day.isoformat() for r in loaded.where("day IS NOT NULL").distinct().collect())
         late = bool(days) and days[0] <= state["last_day"]
-        lines = area.rows().withColumn("extract_date", extract_date_of(F.col("src_file"))).where("extract_date IS NOT NULL")
-        batch = H.batch_winners(lines.where(F.col("load_id") > state["merged"]), e)
+        dated = lambda df: df.withColumn("extract_date", extract_date_of(F.col("src_file"))).where("extract_date IS NOT NULL")
+        lines, batch = dated(rows), H.batch_winners(dated(new), e)
         held = self.read() if late else self.open.read(state["open"])
         changed = self._changed_keys(batch, held).checkpoint()
 

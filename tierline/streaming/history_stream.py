@@ -1,22 +1,22 @@
-"""Streaming type-2 history: merge each micro-batch of staged lines into the history.
-
-The stream reads new Parquet files of a staging table.  Within a micro-batch
-the lines are merged extract date by extract date; each merge is published as
-its own history version named after the batch and date, so a replayed batch
-finds its versions published and changes nothing.  Lines of a date that the
-history has already reached come late: it is then built anew from all staged
-lines, which gives the same history in whatever order files arrive.
+"""Streaming type-2 history: merge each micro-batch of staged lines into a stored history.
+
+The stream reads new Parquet files of a staging table.  A batch writes the
+versions that it closes and the buckets of open versions that it changes, not the
+whole history.  Late lines correct the keys that they touch, so the history is the
+same in whatever order files arrive.  The history remembers the last batch it
+holds, so a batch that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.entities import Entity
 from tierline.functions.text import extract_date_of
-from tierline.operators import history as H
-from tierline.sources.tables import VersionedTable
+from tierline.sources.history_store import HistoryStore
 
 
 def staging_schema(entity: Entity) -> str:
@@ -27,31 +27,19 @@ def staging_schema(entity: Entity) -> str:
 
 def history_stream(spark: SparkSession, staging_glob: str, history_root: str, checkpoint: str,
                    entity: Entity, change: str = "any", trigger: str = "available_now",
-                   interval: str = "5 seconds"):
-    stream = spark.readStream.schema(staging_schema(entity)).parquet(staging_glob)
+                   interval: str = "5 seconds", buckets: int = 8):
+    """Keep the ``HistoryStore`` at ``history_root`` current; ``buckets`` is fixed by its first batch."""
+    schema = staging_schema(entity)
+    stream = spark.readStream.schema(schema).parquet(staging_glob)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        table = VersionedTable(session, history_root)
-        lines = batch.withColumn("extract_date", extract_date_of(F.col("src_file"))).persist()
+        lines = batch.persist()
         try:
-            days = sorted(r.d.isoformat() for r in lines.select(F.col("extract_date").alias("d"))
-                          .filter("d IS NOT NULL").distinct().collect())
-            for day in days:
-                version = f"{batch_id:09d}-{day}"
-                if table.is_published(version):
-                    continue
-                prev_v = table.latest(before=version)
-                if prev_v and day <= prev_v.partition("-")[2]:
-                    staged = session.read.schema(staging_schema(entity)).parquet(staging_glob).withColumn(
-                        "extract_date", extract_date_of(F.col("src_file")))
-                    last = staged.agg(F.max("extract_date")).first()[0].isoformat()
-                    rebuilt = H.history_from_batches(H.batch_winners(staged, entity), entity, change)
-                    table.write(rebuilt, f"{batch_id:09d}-{last}")
-                    return
-                prev = table.read(prev_v) if prev_v else H.empty_history(session, entity)
-                day_lines = lines.filter(F.col("extract_date") == F.lit(day).cast("date"))
-                table.write(H.merge_batch(prev, H.batch_winners(day_lines, entity), entity, change), version)
+            days = lines.select(extract_date_of(F.col("src_file")).alias("day"))
+            now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+            HistoryStore(session, history_root, entity, buckets).merge_lines(
+                lines, session.read.schema(schema).parquet(staging_glob), days, batch_id + 1, now, change)
         finally:
             lines.unpersist()
 

@@ -8,7 +8,7 @@ alerted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.runlog import RUN_COLUMNS, final_states, first_deliveries, per_hour_and_task, timely_failures
@@ -22,6 +22,8 @@ RUN_SCHEMA = (
 )
 ALERT_COLUMNS = ["run_id", "name", "database_name", "schema_name", "error_code", "error_message",
                  "scheduled_time", "alerted_at"]
+ALERT_SCHEMA = ("run_id bigint, name string, database_name string, schema_name string, error_code string, "
+                "error_message string, scheduled_time timestamp, alerted_at timestamp, day string, batch bigint")
 
 
 def run_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,25 +47,50 @@ def failure_alert_stream(spark: SparkSession, source: str, alerts_root: str, che
 
     Per batch the earliest eligible row of each run is kept, runs alerted in
     earlier batches are removed with an anti join, and the rest are written to
-    ``alerts_root/batch=<id>``.
+    ``alerts_root/day=<day of the alert>/batch=<id>``.  All rows of a run carry the
+    same scheduled_time, so it can't have alerted before that: only the alerts
+    since the earliest scheduled_time of a batch's failures are read, however
+    many there are by then.
     """
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         eligible = batch.filter(
             (F.col("state") == "FAILED")
             & (F.col("recorded_at") <= F.timestamp_add("HOUR", F.lit(lookback_hours), F.col("scheduled_time")))
         )
-        firsts = first_deliveries(eligible)
-        spark_ = batch.sparkSession
-        if FileSystem(spark_, alerts_root).list_dirs(alerts_root):
-            alerted = spark_.read.schema("run_id bigint, batch bigint").parquet(alerts_root)
-            firsts = firsts.join(alerted.filter(F.col("batch") < batch_id).select("run_id"), "run_id", "left_anti")
-        firsts.select(*[F.col("recorded_at").alias("alerted_at") if c == "alerted_at" else c
-                        for c in ALERT_COLUMNS]).write.mode("overwrite").parquet(
-            f"{alerts_root}/batch={batch_id}")
+        firsts = first_deliveries(eligible).withColumnRenamed("recorded_at", "alerted_at").persist()
+        try:
+            # A day more, for clocks that differ.
+            since = firsts.agg(_day(F.min("scheduled_time") - F.expr("INTERVAL 1 DAY"))).first()[0]
+            if since is None:
+                return
+            earlier = _alerts_since(session, alerts_root, since).filter(F.col("batch") < batch_id)
+            new = firsts.join(earlier.select("run_id"), "run_id", "left_anti")
+            new.select(*ALERT_COLUMNS, _day(F.col("alerted_at")).alias("day"), F.lit(batch_id).alias("batch")).write.partitionBy(
+                "day", "batch").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(alerts_root)
+        finally:
+            firsts.unpersist()
 
     return _start(run_stream(spark, source, max_files_per_trigger), alert_batch, checkpoint, trigger, interval)
 
 
+def _day(at: Column) -> Column:
+    """The UTC day of a moment as text, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int")).cast("string")
+
+
+def _alerts_since(spark: SparkSession, alerts_root: str, day: str) -> DataFrame:
+    days = [d for d in FileSystem(spark, alerts_root).list_dirs(alerts_root) if d.startswith("day=") and d >= f"day={day}"]
+    if not days:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).option("basePath", alerts_root).parquet(*[f"{alerts_root}/{d}" for d in days])
+
+
+def failure_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
+    """All alerts written so far."""
+    return _alerts_since(spark, alerts_root, "").select(*ALERT_COLUMNS)
+
+
 FAILURE_SCHEMA = "window_start timestamp, window_end timestamp, name string, run_id bigint, day int"
 HOUR_SCHEMA = "window_start timestamp, window_end timestamp, name string, failed_runs bigint"
 HOUR_MICROS = 3_600_000_000
