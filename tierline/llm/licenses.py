@@ -23,14 +23,28 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "bsd-as-is": 'This software is provided by the copyright holders and contributors "as is" and any express or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed',
+    "json-good": "The Software shall be used for Good, not Evil",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "unlicense-free": "This is free and unencumbered software released into the public domain",
+    "apache-title": "Apache License Version 2.0, January 2004",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License")',
     "apache-comply": "you may not use this file except in compliance with the License",
     "apache-as-is": 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied',
+    "gpl2-title": "GNU General Public License Version 2, June 1991",
+    "gpl3-title": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl21-title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "gnu-how-to-apply": "How to Apply These Terms to Your New Programs",
+    "gnu-how-to-apply-library": "How to Apply These Terms to Your New Libraries",
     "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl21-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
@@ -42,8 +56,17 @@ NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License"],
     "GPL-2.0-only": ["the GNU General Public License, version 2", "the GNU GPL v2", "GPLv2"],
     "GPL-3.0-only": ["the GNU General Public License, version 3", "the GNU GPL v3", "GPLv3"],
+    "GPL-2.0-or-later": ["the GNU General Public License, version 2 or later"],
+    "GPL-3.0-or-later": ["the GNU General Public License, version 3 or later"],
+    "LGPL-2.1-only": ["the GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
+    "LGPL-2.1-or-later": ["the GNU Lesser General Public License, version 2.1 or later"],
+    "LGPL-3.0-or-later": ["the GNU Lesser General Public License, version 3 or later"],
+    "AGPL-3.0-or-later": ["the GNU Affero General Public License, version 3 or later"],
     "LGPL-3.0-only": ["the GNU Lesser General Public License, version 3", "LGPLv3"],
     "AGPL-3.0-only": ["the GNU Affero General Public License, version 3", "AGPLv3"],
+    "BSD-4-Clause": ["the BSD 4-Clause License", "the 4-Clause BSD License", "the Original BSD License"],
+    "ISC": ["the ISC License"],
+    "Unlicense": ["the Unlicense"],
     "MPL-2.0": ["the Mozilla Public License 2.0", "the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -59,15 +82,35 @@ OPENINGS = [
 
 #: Sequences of sentences and the licence they stand for; the first that fits wins.
 RULES = [
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names", "bsd-as-is"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("JSON", ["mit-grant", "mit-keep-notice", "json-good", "mit-as-is", "mit-liability"]),
+    ("JSON", ["mit-grant", "mit-keep-notice", "json-good"]),
     ("MIT", ["mit-grant", "mit-keep-notice", "mit-as-is", "mit-liability"]),
     ("MIT", ["mit-grant", "mit-keep-notice"]),
     ("ISC", ["isc-grant"]),
+    ("Unlicense", ["unlicense-free"]),
+    ("Apache-2.0", ["apache-title"]),
     ("Apache-2.0", ["apache-grant", "apache-comply", "apache-as-is"]),
     ("Apache-2.0", ["apache-grant"]),
+    # Whole texts end with a sample notice, which grants nothing by itself.
+    ("GPL-2.0-only", ["gpl2-title", "gnu-how-to-apply", "gpl2-later"]),
+    ("GPL-3.0-only", ["gpl3-title", "gnu-how-to-apply", "gpl3-later"]),
+    ("LGPL-2.1-only", ["lgpl21-title", "gnu-how-to-apply-library", "lgpl21-later"]),
+    ("AGPL-3.0-only", ["agpl3-title", "gnu-how-to-apply", "agpl3-later"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl21-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
+    ("LGPL-2.1-or-later", ["lgpl21-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-later"]),
     ("GPL-2.0-or-later", ["gpl2-later"]),
     ("GPL-3.0-or-later", ["gpl3-later"]),
     ("MPL-2.0", ["mpl-terms"]),
@@ -79,10 +122,12 @@ HOLDERS = [
     ("neither the name of", "the copyright holder", "nor the names of"),
     ("this software is provided by", "the copyright holders and contributors", "as is and any"),
 ]
-HOLDER_WORDS = 20
+
+#: The longest holder's name, or list of names, in characters.
+HOLDER_LENGTH = 2000
 
 #: Every known sentence has one of these words.
-KEYWORDS = r"(?i)licen[cs]e|warrant|copyright|permission|redistribut|SPDX|liable|GPL"
+KEYWORDS = r"(?i)licen[cs]e|warrant|copyright|permission|redistribut|SPDX|liable|GPL|unencumbered|not evil"
 
 
 def plain(sentence: str) -> str:
@@ -101,6 +146,10 @@ def known_sentences() -> dict[str, str]:
     return known
 
 
+#: An identifier line may join licences by "or" and "and"; each becomes a line of its own.
+IDENTIFIER = "spdx-license-identifier:"
+EXPRESSION = rf"({IDENTIFIER}[^\n]*?|(?!^)\G[^\n]*?)[ \t]+(?:or|and)[ \t]+"
+
 #: Where sentences end: closing marks and blank lines.
 BREAKS = r"(?<=[.!?:])(?<!license-identifier:)(?<!\bv\.)\s+|;\s+(?!\W*either\W+version)|\n\s*\n"
 
@@ -112,7 +161,7 @@ def _pattern(known: dict[str, str]) -> str:
         words = sentence.replace(" ", r"[ \n]")
         for before, holder, after in HOLDERS:
             own, free = (" ".join(x).replace(" ", r"[ \n]") for x in ((before, holder, after), (before, "", after)))
-            words = words.replace(own, free.replace(r"[ \n][ \n]", rf"[ \n]+(?:[^ \n]+[ \n]+){{1,{HOLDER_WORDS}}}?"))
+            words = words.replace(own, free.replace(r"[ \n][ \n]", rf"[ \n][\s\S]{{1,{HOLDER_LENGTH}}}?[ \n]"))
         sentences.append(words)
     return rf"(?:^|\n)({'|'.join(sentences)})(?=\n|$)"
 
@@ -121,7 +170,9 @@ def license_sentences(text: Column) -> Column:
     """Names of the known licence sentences of a text, in order."""
     known = known_sentences()
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    lines = F.regexp_replace(F.regexp_replace(F.lower(text), "licence", "license"), BREAKS, "\n\n")
+    lines = F.regexp_replace(F.lower(text), "licence", "license")
+    lines = F.when(lines.contains(IDENTIFIER), F.regexp_replace(lines, EXPRESSION, f"$1\n{IDENTIFIER} ")).otherwise(lines)
+    lines = F.regexp_replace(lines, BREAKS, "\n\n")
     lines = F.trim(F.regexp_replace(F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n"))
 
     def name(found: Column) -> Column:
