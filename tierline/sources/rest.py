@@ -93,18 +93,18 @@ def _id_text(v):
     ).otherwise(as_number)
 
 
-def user_records(responses: DataFrame) -> DataFrame:
-    """One row per array element of each response: page, position, five text fields, fetched_at."""
+def user_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per array element of each response: page, position, five text fields, fetched_at, ``keep``."""
     arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
     exploded = responses.select(
-        "page", "fetched_at", F.posexplode(arr).alias("position", "rec")
+        "page", "fetched_at", *keep, F.posexplode(arr).alias("position", "rec")
     )
     rec = F.col("rec")
     return exploded.select(
         "page", "position",
         _id_text(F.try_variant_get(rec, "$.id", "variant")).alias("id"),
         *[F.try_variant_get(rec, f"$.{k}", "string").alias(k) for k in USER_FIELDS if k != "id"],
-        "fetched_at",
+        "fetched_at", *keep,
     )
 
 

@@ -115,11 +115,17 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self.rows.read(self.states.latest(self.start)["places"])
 
-    def update(self, changed: DataFrame, rows: DataFrame) -> dict:
-        """Replace the rows of all keys in ``changed`` by ``rows``; returns the published state."""
+    def state(self) -> dict:
+        return self.states.latest(self.start)
+
+    def update(self, changed: DataFrame, rows: DataFrame, **marks) -> dict:
+        """Replace the rows of all keys in ``changed`` by ``rows``; returns the published state.
+
+        ``marks`` are stored in that state, for instance how far a source has been read.
+        """
         state = self.states.latest(self.start)
         run = state["run"] + 1
         places = self.rows.replace(state["places"], run, changed, rows)
-        state = {**state, "run": run, "places": places}
+        state = {**state, **marks, "run": run, "places": places}
         self.states.publish(state)
         return state
