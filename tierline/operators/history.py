@@ -51,14 +51,14 @@ def _non_keys(entity: Entity) -> list[str]:
     return [n for n in entity.field_names if n not in entity.keys]
 
 
-def batch_winners(lines: DataFrame, entity: Entity) -> DataFrame:
-    """One line per business key and extract date: greatest (landed_at, src_file, src_row).
+def batch_winners(lines: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One line per business key and extract date: greatest (landed_at, src_file, src_row), with ``keep`` columns.
 
     Lines with a NULL key part are rejected.  ``max_by`` aggregates partially
     before the shuffle, so a key repeated many times costs one row per task.
     """
     keys = list(entity.keys)
-    payload = F.struct(*_non_keys(entity), "md5_hash", "landed_at")
+    payload = F.struct(*_non_keys(entity), "md5_hash", "landed_at", *keep)
     order = F.struct("landed_at", "src_file", "src_row")
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     return (
@@ -279,3 +279,15 @@ def as_of(history: DataFrame, entity: Entity, moment: Column) -> DataFrame:
     return history.filter(
         (F.col("edw_effective_start_date") <= moment) & (moment < F.col("edw_effective_end_date"))
     ).select(*entity.field_names)
+
+
+def opening_lines(lines: DataFrame, entity: Entity) -> DataFrame:
+    """The line that opened each key's open version, with its values, src_file, src_row and landed_at.
+
+    Later lines that repeat the same values don't count.
+    """
+    keys = list(entity.keys)
+    winners = batch_winners(lines, entity, keep=("src_file", "src_row"))
+    starts = _version_starts(winners, entity, "any")
+    rest = [c for c in starts.columns if c not in keys]
+    return starts.groupBy(*keys).agg(F.max_by(F.struct(*rest), "extract_date").alias("_w")).select(*keys, "_w.*")
