@@ -76,3 +76,22 @@ def test_a_merge_writes_what_changed(spark, tmp_path):
     assert store.read().count() == 200
     store.merge(area, "2026-03-02 06:00:00")
     assert bag(store.read(), "region_key", "known_since") == bag(one_pass(area, REGIONS), "region_key")
+
+
+def test_withdrawn_files_leave_no_trace_until_they_come_again(spark, tmp_path):
+    stage, header = str(tmp_path / "stage"), "region_id,region_name"
+    area, store = StagingArea(spark, str(tmp_path / "area"), REGIONS), HistoryStore(spark, str(tmp_path / "history"), REGIONS)
+    days = {1: ["1,North", "2,South"], 2: ["1,Wrong", "2,South", "3,Unknown"], 3: ["1,Wrong", "2,Far south"]}
+    for day, rows in days.items():
+        write(stage, f"hr/2026-03-0{day}/a.csv", header, rows, 1_770_000_000 + day)
+    load(area, stage)
+    store.merge(area, "2026-03-04 06:00:00")
+    before = bag(store.read(), "region_key", "known_since")
+    store.withdraw(area.withdraw("2026-03-02"), area.rows(), "2026-03-05 06:00:00")
+    found = store.read().selectExpr("region_id", "region_name", "day(edw_effective_start_date)", "active_flag")
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "North", 1, "N"), (1, "Wrong", 3, "Y"), (2, "Far south", 3, "Y"), (2, "South", 1, "N")]
+    assert area.ledger().count() == 2 and area.rows().count() == 4
+    load(area, stage)
+    store.merge(area, "2026-03-06 06:00:00")
+    assert bag(store.read(), "region_key", "known_since") == before

@@ -113,7 +113,7 @@ class HistoryStore:
         e, state = self.entity, self.state()
         if latest <= state["merged"]:
             return
-        keys, run = list(e.keys), state["run"] + 1
+        keys = list(e.keys)
         days = sorted(r.day.isoformat() for r in loaded.where("day IS NOT NULL").distinct().collect())
         late = bool(days) and days[0] <= state["last_day"]
         dated = lambda df: df.withColumn("extract_date", extract_date_of(F.col("src_file"))).where("extract_date IS NOT NULL")
@@ -129,15 +129,34 @@ class HistoryStore:
                 instant_of_utc(F.col("edw_create_timestamp")).alias(c) if c == "landed_at" else F.col(c) for c in batch.columns[len(keys) + 1 :]])
             past = batch.join(changed, keys, "left_semi").unionByName(opened)
         built = H.history_from_batches(past, e, change, key_base=state["max_key"])
-        versions = self._compared(built, old, run_time).checkpoint()
+        self._replace(changed, old, built, run_time, late, merged=latest, last_day=max([state["last_day"], *days]))
+
+    def withdraw(self, lines: DataFrame, rows: DataFrame, run_time: str, change: str = "any") -> None:
+        """Bring the history to what it would be without ``lines``; ``rows`` are all staged rows that remain.
 
+        Only keys with a line among ``lines`` are built again.  Repeating it changes nothing.
+        """
+        e, keys = self.entity, list(self.entity.keys)
+        changed = lines.select(*keys).dropna().distinct().checkpoint()
+        if changed.isEmpty():
+            return
+        dated = rows.join(changed, keys, "left_semi").withColumn("extract_date", extract_date_of(F.col("src_file")))
+        past = H.batch_winners(dated.where("extract_date IS NOT NULL"), e)
+        built = H.history_from_batches(past, e, change, key_base=self.state()["max_key"])
+        self._replace(changed, self.read().join(changed, keys, "left_semi"), built, run_time, past_changes=True)
+
+    def _replace(self, changed: DataFrame, old: DataFrame, built: DataFrame, run_time: str, past_changes: bool, **marks) -> None:
+        """Put the versions ``built`` in place of the ``old`` ones of the ``changed`` keys and publish a state with ``marks``."""
+        e, keys, state = self.entity, list(self.entity.keys), self.state()
+        run = state["run"] + 1
+        versions = self._compared(built, old, run_time).checkpoint()
         own = versions.where("now")
         own.where("active_flag = 'N' AND NOT kept").select(*self.columns).write.mode("overwrite").parquet(f"{self.root}/closed/run={run}")
-        if late:
+        if past_changes:
             versions.where("was_closed AND NOT kept").select(*keys, START).write.mode("overwrite").parquet(f"{self.root}/withdrawn/run={run}")
         places = self.open.replace(state["open"], run, changed, own.where("active_flag = 'Y'").select(*self.columns))
         self.states.publish({
-            **state, "run": run, "merged": latest, "last_day": max([state["last_day"], *days]), "open": places,
+            **state, **marks, "run": run, "open": places,
             "max_key": max(state["max_key"], own.agg(F.max(e.surrogate)).first()[0] or 0),
         })
 

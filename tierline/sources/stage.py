@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.entities import Entity
+from tierline.functions.text import extract_date_of
 from tierline.functions.timeutil import instant_of_utc
 from tierline.operators.joins import broadcast_if_small
 from tierline.operators.staging import type_lines
@@ -261,7 +262,9 @@ class StagingArea:
     by ``load_id``.  A load writes all its lines in one pass under its load
     number and the ledger last, so a retried load overwrites its own partition.
     Truncating starts a new generation: table and ledger empty together, by
-    creating one marker folder, and nothing is deleted.
+    creating one marker folder, and nothing is deleted.  Withdrawn files are
+    listed in ``g<generation>/withdrawn`` with the last load they were part of;
+    table and ledger leave them out, and a later load may take them again.
     """
 
     GENERATIONS = "_generations"
@@ -287,11 +290,26 @@ class StagingArea:
     def _load_ids(self, part: str) -> list[int]:
         return [int(d.split("=", 1)[1]) for d in self.fs.list_dirs(self._dir(part)) if d.startswith("load_id=")]
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        """A table of the area, read with its known schema (no inference pass)."""
+    def _read(self, part: str, schema: str, name: str, kept: bool = True) -> DataFrame:
+        """A table of the area, read with its known schema (no inference pass).
+
+        ``name`` is its column of file names; rows of withdrawn files are left out, or with ``kept=False`` all others.
+        """
         if not self._load_ids(part):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._dir(part))
+        rows = self.spark.read.schema(schema).parquet(self._dir(part))
+        if not self.fs.exists(self._dir("withdrawn")):
+            return rows if kept else rows.limit(0)
+        gone = self.spark.read.schema("gone string, day string, until int").parquet(self._dir("withdrawn"))
+        return rows.join(gone, (rows[name] == gone["gone"]) & (rows["load_id"] <= gone["until"]), "left_anti" if kept else "left_semi")
+
+    def withdraw(self, day: str) -> DataFrame:
+        """Take the files of an extract date out of table and ledger; returns their typed lines, also if repeated."""
+        of_day = lambda name: extract_date_of(F.col(name)) == F.lit(day).cast("date")
+        files = self.ledger().where(of_day("file")).select(F.col("file").alias("gone")).distinct().checkpoint()
+        if not files.isEmpty():
+            files.write.mode("overwrite").parquet(f"{self._dir('withdrawn')}/day={day}/until={self.next_load_id() - 1}")
+        return self.lines(kept=False).where(of_day("src_file") & (F.col("line_status") == "typed"))
 
     def _typed_schema(self) -> str:
         types = ", ".join(f"`{f.name}` {f.spark_type}" for f in self.entity.fields)
@@ -299,10 +317,10 @@ class StagingArea:
                         "edw_update_timestamp timestamp_ntz, src_file string, src_row bigint, "
                         "landed_at timestamp")
 
-    def lines(self) -> DataFrame:
+    def lines(self, kept: bool = True) -> DataFrame:
         """Every loaded line: typed columns, fail_column, fail_rule, load_id and line_status."""
         return self._read("lines", self._typed_schema() + ", fail_column string, fail_rule string, "
-                          "load_id int, line_status string")
+                          "load_id int, line_status string", "src_file", kept)
 
     def rows(self) -> DataFrame:
         """The staging table: typed lines with audit and lineage columns, landed_at and load_id.
@@ -320,7 +338,7 @@ class StagingArea:
 
     def ledger(self) -> DataFrame:
         return self._read("ledger", "file string, size bigint, mtime timestamp, loaded_at timestamp_ntz, "
-                          "load_id int")
+                          "load_id int", "file")
 
     def skipped_files(self) -> DataFrame:
         """Files a 'skip_file' load set aside whole because a line failed typing."""
