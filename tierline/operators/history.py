@@ -51,14 +51,16 @@ def _non_keys(entity: Entity) -> list[str]:
     return [n for n in entity.field_names if n not in entity.keys]
 
 
-def batch_winners(lines: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
+def batch_winners(lines: DataFrame, entity: Entity, keep: tuple[str, ...] = (), values: tuple[str, ...] | None = None) -> DataFrame:
     """One line per business key and extract date: greatest (landed_at, src_file, src_row), with ``keep`` columns.
 
+    ``values`` names the columns to return in place of the entity's own, the hash and landed_at.
+
     Lines with a NULL key part are rejected.  ``max_by`` aggregates partially
     before the shuffle, so a key repeated many times costs one row per task.
     """
     keys = list(entity.keys)
-    payload = F.struct(*_non_keys(entity), "md5_hash", "landed_at", *keep)
+    payload = F.struct(*(values or (*_non_keys(entity), "md5_hash", "landed_at")), *keep)
     order = F.struct("landed_at", "src_file", "src_row")
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     return (

@@ -28,6 +28,7 @@ from tierline.entities import Entity
 from tierline.functions.text import extract_date_of
 from tierline.functions.timeutil import instant_of_utc
 from tierline.operators import history as H
+from tierline.operators.joins import broadcast_if_small
 from tierline.sources.stage import StagingArea
 from tierline.session import FileSystem
 from tierline.sources.tables import Buckets, PublishedState
@@ -79,15 +80,25 @@ class HistoryStore:
         state = self.state()
         return self.open.read(state["open"]).unionByName(self._closed(state))
 
-    def _changed_keys(self, batch: DataFrame, held: DataFrame) -> DataFrame:
-        """Keys with a line in ``batch`` that the versions ``held`` at its date don't already say."""
+    def _changed_keys(self, new: DataFrame, held: DataFrame, late: bool) -> DataFrame:
+        """Keys with a line among ``new`` that the versions ``held`` at its date don't already say.
+
+        Most lines of an extract repeat what is held, so only a 128-bit hash of the
+        tracked values is compared and shuffled.  Open versions all began before lines
+        that aren't ``late``.
+        """
         e = self.entity
-        clock, landed = F.col("l.extract_date").cast("timestamp_ntz"), F.col("l.landed_at")
-        same = [F.col(f"l.{k}") == F.col(f"v.{k}") for k in e.keys]
-        same += [F.col(f"l.{t}").eqNullSafe(F.col(f"v.{t}")) for t in e.tracked]
-        opened_it = (F.col("l.md5_hash").eqNullSafe(F.col("v.md5_hash"))) & (landed == instant_of_utc(F.col("v.edw_create_timestamp")))
-        same += [F.col(f"v.{START}") <= clock, clock < F.col("v.edw_effective_end_date"), (F.col(f"v.{START}") < clock) | opened_it]
-        return batch.alias("l").join(held.alias("v"), _all(same), "left_anti").select(*e.keys).distinct()
+        values = [c for t in e.tracked for c in (F.col(t), F.col(t).isNull())]
+        said = {f"_said_{i}": F.xxhash64(F.lit(i), *values) for i in (1, 2)}
+        origin = ("md5_hash", "landed_at") if late else ()
+        lines = H.batch_winners(new.withColumns(said), e, values=(*said, *origin)).alias("l")
+        same = [F.col(f"l.{c}") == F.col(f"v.{c}") for c in (*e.keys, *said)]
+        if late:
+            clock = F.col("l.extract_date").cast("timestamp_ntz")
+            opened_it = (F.col("l.md5_hash").eqNullSafe(F.col("v.md5_hash"))) & (
+                F.col("l.landed_at") == instant_of_utc(F.col("v.edw_create_timestamp")))
+            same += [F.col(f"v.{START}") <= clock, clock < F.col("v.edw_effective_end_date"), (F.col(f"v.{START}") < clock) | opened_it]
+        return lines.join(held.withColumns(said).alias("v"), _all(same), "left_anti").select(*e.keys).distinct()
 
     def merge(self, area: StagingArea, run_time: str, change: str = "any") -> None:
         """Bring the history to what all lines of a staging area give, from the loads it doesn't hold yet.
@@ -117,17 +128,14 @@ class HistoryStore:
         days = sorted(r.day.isoformat() for r in loaded.where("day IS NOT NULL").distinct().collect())
         late = bool(days) and days[0] <= state["last_day"]
         dated = lambda df: df.withColumn("extract_date", extract_date_of(F.col("src_file"))).where("extract_date IS NOT NULL")
-        lines, batch = dated(rows), H.batch_winners(dated(new), e)
         held = self.read() if late else self.open.read(state["open"])
-        changed = self._changed_keys(batch, held).checkpoint()
+        changed = broadcast_if_small(self._changed_keys(dated(new), held, late).checkpoint())
 
         old = held.join(changed, keys, "left_semi")
-        if late:
-            past = H.batch_winners(lines.join(changed, keys, "left_semi"), e)
-        else:
-            opened = old.select(*batch.columns[: len(keys)], F.col(START).cast("date").alias("extract_date"), *[
-                instant_of_utc(F.col("edw_create_timestamp")).alias(c) if c == "landed_at" else F.col(c) for c in batch.columns[len(keys) + 1 :]])
-            past = batch.join(changed, keys, "left_semi").unionByName(opened)
+        past = H.batch_winners(dated(rows if late else new).join(changed, keys, "left_semi"), e)
+        if not late:
+            past = past.unionByName(old.select(*keys, F.col(START).cast("date").alias("extract_date"), *[
+                instant_of_utc(F.col("edw_create_timestamp")).alias(c) if c == "landed_at" else F.col(c) for c in past.columns[len(keys) + 1 :]]))
         built = H.history_from_batches(past, e, change, key_base=state["max_key"])
         self._replace(changed, old, built, run_time, late, merged=latest, last_day=max([state["last_day"], *days]))
 
@@ -140,6 +148,7 @@ class HistoryStore:
         changed = lines.select(*keys).dropna().distinct().checkpoint()
         if changed.isEmpty():
             return
+        changed = broadcast_if_small(changed)
         dated = rows.join(changed, keys, "left_semi").withColumn("extract_date", extract_date_of(F.col("src_file")))
         past = H.batch_winners(dated.where("extract_date IS NOT NULL"), e)
         built = H.history_from_batches(past, e, change, key_base=self.state()["max_key"])
