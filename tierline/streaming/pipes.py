@@ -16,6 +16,8 @@ them for patterns, and may then read other files twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,22 @@ from tierline.entities import Entity
 from tierline.operators import documents as D
 from tierline.functions.timeutil import utc_wallclock
 from tierline.operators.staging import rejected_rows, staged_rows, type_lines
+from tierline.session import FileSystem
 from tierline.sources.stage import CSV_OPTIONS, file_name, qualified
 
 
+def _watched(spark: SparkSession, root_uri: str, glob: str) -> tuple[str, dict[str, str]]:
+    """Path and options of a stream over the files that match ``glob``.
+
+    The last part of the pattern goes to a filter of names, so Spark lists each
+    folder once and not every file by itself.
+    """
+    folder, _, names = f"{root_uri}/{glob}".rpartition("/")
+    if re.search(r"[*?\[{]", folder) or FileSystem(spark, folder).exists(folder):
+        return folder, {"pathGlobFilter": names}
+    return f"{folder}/{names}", {}  # A stream may start before its folder is there only if its path is a pattern.
+
+
 def _number_lines(batch: DataFrame, fields: list[str], root_uri: str) -> DataFrame:
     """src_file and 1-based src_row for a micro-batch of CSV lines (see sources.stage)."""
     scan = batch.withColumn("_rid", F.monotonically_increasing_id())
@@ -53,7 +68,8 @@ def csv_pipe(spark: SparkSession, stage_root: str, glob: str, entity: Entity, ou
     root_uri = qualified(spark, stage_root)
     schema = ", ".join(f"`{f}` string" for f in entity.field_names)
     reader = spark.readStream.schema(schema).options(**CSV_OPTIONS).option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.csv(f"{root_uri}/{glob}").select(
+    path, names = _watched(spark, root_uri, glob)
+    stream = reader.options(**names).csv(path).select(
         *entity.field_names,
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -85,7 +101,8 @@ def json_pipe(spark: SparkSession, stage_root: str, glob: str, output_root: str,
     json_data) and ``output_root/rejects/batch=<id>`` (files that do not parse).
     """
     root_uri = qualified(spark, stage_root)
-    stream = spark.readStream.text(f"{root_uri}/{glob}", wholetext=True).select(
+    path, names = _watched(spark, root_uri, glob)
+    stream = spark.readStream.options(**names).text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("_path"), F.col("value").alias("body"),
     ).select(
         file_name("_path", root_uri).alias("file_name"),
