@@ -54,3 +54,14 @@ def test_made_up_texts(spark, field_bits):
     found = C.collocations(frame, min_count=6, longest=4, top=30, shards=3, field_bits=field_bits).collect()
     assert sorted(map(tuple, found)) == sorted(expected(rows, 6, 4, 30))
     assert C.collocations(frame.limit(0)).count() == 0
+
+
+def test_phrases_are_added_up_over_shards_and_parts(spark, monkeypatch):
+    monkeypatch.setattr(C, "PART_BYTES", 100)
+    texts = ["red green blue", "green blue. red", "green blue été"] * 20 + ["rare word"]
+    frame = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    found = [tuple(r) for r in C.phrase_counts(frame, min_count=20, longest=2, shards=2).collect()]
+    assert sorted(found) == sorted([
+        ("en", 1, "red", 40), ("en", 1, "green", 60), ("en", 1, "blue", 60), ("en", 1, "été", 20), ("en", 1, "rare", 1), ("en", 1, "word", 1),
+        ("en", 2, "red green", 20), ("en", 2, "green blue", 60), ("en", 2, "blue été", 20),
+    ])
