@@ -31,7 +31,7 @@ from tierline.operators import history as H
 from tierline.operators.joins import broadcast_if_small
 from tierline.sources.stage import StagingArea
 from tierline.session import FileSystem
-from tierline.sources.tables import Buckets, PublishedState
+from tierline.sources.tables import Buckets, PublishedState, no_rows
 
 START = "edw_effective_start_date"
 EMPTY_STATE = {"run": 0, "merged": 0, "last_day": "", "max_key": 0, "open": {}}
@@ -69,7 +69,7 @@ class HistoryStore:
     def _closed(self, state: dict) -> DataFrame:
         part = lambda name, schema: (
             self.spark.read.schema(f"{schema}, run int").parquet(f"{self.root}/{name}").where(F.col("run") <= state["run"])
-            if self.fs.exists(f"{self.root}/{name}") else self.spark.createDataFrame([], f"{schema}, run int"))
+            if self.fs.exists(f"{self.root}/{name}") else no_rows(self.spark, f"{schema}, run int"))
         closed, keys = part("closed", self.schema), [*self.entity.keys, START]
         types = {f.name: f.dataType.simpleString() for f in closed.schema}
         withdrawn = part("withdrawn", ", ".join(f"{k} {types[k]}" for k in keys)).groupBy(*keys).agg(F.max("run").alias("withdrawn_by"))
@@ -85,13 +85,14 @@ class HistoryStore:
 
         Most lines of an extract repeat what is held, so only a 128-bit hash of the
         tracked values is compared and shuffled.  Open versions all began before lines
-        that aren't ``late``.
+        that aren't ``late``, so these are compared as they come: a line that another
+        of its date replaces adds its key at most, which is then built as before.
         """
         e = self.entity
         values = [c for t in e.tracked for c in (F.col(t), F.col(t).isNull())]
         said = {f"_said_{i}": F.xxhash64(F.lit(i), *values) for i in (1, 2)}
-        origin = ("md5_hash", "landed_at") if late else ()
-        lines = H.batch_winners(new.withColumns(said), e, values=(*said, *origin)).alias("l")
+        lines = new.withColumns(said).dropna(subset=list(e.keys))
+        lines = (H.batch_winners(lines, e, values=(*said, "md5_hash", "landed_at")) if late else lines.select(*e.keys, *said)).alias("l")
         same = [F.col(f"l.{c}") == F.col(f"v.{c}") for c in (*e.keys, *said)]
         if late:
             clock = F.col("l.extract_date").cast("timestamp_ntz")
@@ -132,7 +133,10 @@ class HistoryStore:
         changed = broadcast_if_small(self._changed_keys(dated(new), held, late).checkpoint())
 
         old = held.join(changed, keys, "left_semi")
-        past = H.batch_winners(dated(rows if late else new).join(changed, keys, "left_semi"), e)
+        lines = dated(rows if late else new)
+        if late or state["open"]:  # all keys of a first load are new
+            lines = lines.join(changed, keys, "left_semi")
+        past = H.batch_winners(lines, e)
         if not late:
             past = past.unionByName(old.select(*keys, F.col(START).cast("date").alias("extract_date"), *[
                 instant_of_utc(F.col("edw_create_timestamp")).alias(c) if c == "landed_at" else F.col(c) for c in past.columns[len(keys) + 1 :]]))
