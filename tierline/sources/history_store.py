@@ -85,21 +85,26 @@ class HistoryStore:
 
         Most lines of an extract repeat what is held, so only a 128-bit hash of the
         tracked values is compared and shuffled.  Open versions all began before lines
-        that aren't ``late``, so these are compared as they come: a line that another
-        of its date replaces adds its key at most, which is then built as before.
+        that aren't ``late``, so these are compared as they come first, and the last
+        line of a date is only looked for among keys with a line that differs.
         """
-        e = self.entity
+        e, keys = self.entity, list(self.entity.keys)
         values = [c for t in e.tracked for c in (F.col(t), F.col(t).isNull())]
         said = {f"_said_{i}": F.xxhash64(F.lit(i), *values) for i in (1, 2)}
-        lines = new.withColumns(said).dropna(subset=list(e.keys))
-        lines = (H.batch_winners(lines, e, values=(*said, "md5_hash", "landed_at")) if late else lines.select(*e.keys, *said)).alias("l")
-        same = [F.col(f"l.{c}") == F.col(f"v.{c}") for c in (*e.keys, *said)]
+        origin = ("md5_hash", "landed_at") if late else ()
+        versions = held.withColumns(said).alias("v")
+        same = [F.col(f"l.{c}") == F.col(f"v.{c}") for c in (*keys, *said)]
+        lines = new.withColumns(said).select(*keys, "extract_date", *said, "md5_hash", "landed_at", "src_file", "src_row")
+        if not late and self.state()["open"]:
+            differing = lines.dropna(subset=keys).alias("l").join(versions, _all(same), "left_anti").select(*keys).distinct()
+            lines = lines.join(broadcast_if_small(differing.checkpoint()), keys, "left_semi")
         if late:
             clock = F.col("l.extract_date").cast("timestamp_ntz")
             opened_it = (F.col("l.md5_hash").eqNullSafe(F.col("v.md5_hash"))) & (
                 F.col("l.landed_at") == instant_of_utc(F.col("v.edw_create_timestamp")))
             same += [F.col(f"v.{START}") <= clock, clock < F.col("v.edw_effective_end_date"), (F.col(f"v.{START}") < clock) | opened_it]
-        return lines.join(held.withColumns(said).alias("v"), _all(same), "left_anti").select(*e.keys).distinct()
+        winners = H.batch_winners(lines, e, values=(*said, *origin)).alias("l")
+        return winners.join(versions, _all(same), "left_anti").select(*keys).distinct()
 
     def merge(self, area: StagingArea, run_time: str, change: str = "any") -> None:
         """Bring the history to what all lines of a staging area give, from the loads it doesn't hold yet.
