@@ -151,10 +151,17 @@ class HistoryStore:
     def withdraw(self, lines: DataFrame, rows: DataFrame, run_time: str, change: str = "any") -> None:
         """Bring the history to what it would be without ``lines``; ``rows`` are all staged rows that remain.
 
-        Only keys with a line among ``lines`` are built again.  Repeating it changes nothing.
+        Most lines repeat what their key held before and leave no trace.  Only keys are
+        built again that have a version from the date of one of their ``lines``, or other
+        lines of such a date, which now count.  Repeating it changes nothing.
         """
         e, keys = self.entity, list(self.entity.keys)
-        changed = lines.select(*keys).dropna().distinct().checkpoint()
+        of_day = lambda df: df.select(*keys, extract_date_of(F.col("src_file")).alias("day")).dropna()
+        gone = of_day(lines).distinct().checkpoint()
+        days = [r.day for r in gone.select("day").distinct().collect()]
+        starts = self.read().select(*keys, F.col(START).cast("date").alias("day"))
+        shown = starts.unionByName(of_day(rows)).where(F.col("day").isin(days))
+        changed = gone.join(shown, [*keys, "day"], "left_semi").select(*keys).distinct().checkpoint()
         if changed.isEmpty():
             return
         changed = broadcast_if_small(changed)
